@@ -26,6 +26,7 @@ PROPERTIES_FILE = "_table_properties.json"
 
 
 def _fs(spark: SparkSession, path: str):
+    """Hadoop FileSystem, Path and JVM view for ``path``."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     conf = spark.sparkContext._jsc.hadoopConfiguration()
