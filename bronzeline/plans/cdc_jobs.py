@@ -338,3 +338,51 @@ def topic_targets(topics: list[str]) -> dict[str, str]:
         _, db, table = split_topic(t)
         out[t] = bronze_name(f"{db}.{table}")
     return out
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Frames are read through hex text: byte i of a blob is hex characters 2i-1 and 2i.
+
+WIRE_UNFRAME_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM change_records
+           WHERE starts_with(topic, 'local.'))
+SELECT topic, "partition", "offset",
+       CASE WHEN octet_length(value) >= 5 THEN ('0x' || substr(hex(value), 1, 2))::INTEGER END AS value_magic,
+       CASE WHEN octet_length(value) >= 5 THEN ('0x' || substr(hex(value), 3, 8))::BIGINT END AS value_schema_id,
+       CASE WHEN octet_length(value) >= 5 THEN unhex(substr(hex(value), 11)) END AS value_body,
+       CASE WHEN octet_length(key) >= 5 THEN ('0x' || substr(hex(key), 3, 8))::BIGINT END AS key_schema_id
+FROM r
+"""
+
+BYTES_TO_INT_SQL = """
+SELECT DISTINCT topic, "partition", "offset", ('0x' || substr(hex(value), 3, 8))::BIGINT AS schema_id
+FROM change_records
+WHERE starts_with(topic, 'local.') AND octet_length(value) >= 5
+"""
+
+SCHEMA_VERSIONS_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM change_records
+           WHERE starts_with(topic, 'local.'))
+SELECT topic,
+       CASE WHEN octet_length(key) >= 5 THEN ('0x' || substr(hex(key), 3, 8))::BIGINT END AS key_schema_id,
+       CASE WHEN octet_length(value) >= 5 THEN ('0x' || substr(hex(value), 3, 8))::BIGINT END AS value_schema_id,
+       count(*) AS records
+FROM r GROUP BY ALL
+"""
+
+BATCH_COUNTS_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM change_records)
+SELECT topic, count(*) AS records, count(*) FILTER (WHERE value IS NULL) AS tombstones,
+       count(DISTINCT key) AS distinct_keys,
+       count(*) - count(*) FILTER (WHERE value IS NULL) > 0 AS has_work
+FROM r GROUP BY topic
+"""
+
+TOPIC_ROUTE_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset" FROM change_records),
+p AS (SELECT topic, string_split(topic, '.') AS s, count(*) AS records FROM r GROUP BY topic)
+SELECT topic, s[len(s) - 1] || '.' || s[len(s)] AS source_table,
+       lower(s[len(s) - 1]) || '_bronze.' || lower(s[len(s)]) AS target_table, records
+FROM p
+"""
+

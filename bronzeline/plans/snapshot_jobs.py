@@ -174,3 +174,58 @@ def dated_file_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_dated_layout(src.table("metric_lines"), f"{root}/metric_lines", "ts")
     write_dated_layout(src.table("yarn_responses"), f"{root}/yarn_responses", "fetched_at")
     return dated_folder_summary(spark, root)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+JDBC_TABLE_SCAN_SQL = "SELECT * FROM tb_lower"
+
+JDBC_QUERY_SCAN_SQL = JDBC_DEFAULT_QUERY
+
+JDBC_RANGE_SCAN_SQL = "SELECT * FROM tb_lower"
+
+SPLIT_BOUNDS_SQL = "SELECT min(id) AS lower_bound, max(id) AS upper_bound FROM tb_lower"
+
+TABLE_SCAN_SQL = "SELECT * FROM tb_composite_key"
+
+TABLE_APPEND_SQL = """
+SELECT event_code, char36, CAST(integer1 AS BIGINT) AS integer1, double1, text1, date1, datetime1
+FROM tb_nokey
+UNION ALL
+SELECT event_code, char36, CAST(integer1 AS BIGINT), double1, text1, date1, datetime1 FROM tb_nokey
+"""
+
+SNAPSHOT_KEYED_SQL = """
+SELECT *, TIMESTAMPTZ '2026-03-01 00:00:00+00' AS last_applied_date,
+       md5(concat_ws('|', CAST(id AS VARCHAR), strftime(DATE1, '%Y-%m-%d'),
+                     CAST(integer1 AS VARCHAR), char36)) AS id_iceberg
+FROM tb_composite_key
+"""
+
+SNAPSHOT_KEYLESS_SQL = """
+SELECT *, TIMESTAMPTZ '2026-03-01 00:00:00+00' AS last_applied_date FROM tb_nokey
+"""
+
+SURROGATE_KEY_SQL = """
+SELECT id, DATE1, integer1, char36,
+       md5(concat_ws('|', CAST(id AS VARCHAR), strftime(DATE1, '%Y-%m-%d'),
+                     CAST(integer1 AS VARCHAR), char36)) AS id_iceberg
+FROM tb_composite_key
+"""
+
+BRONZE_SNAPSHOT_LOAD_SQL = """
+SELECT 'store.tb_lower' AS source_table, 'store_bronze.tb_lower' AS target_table, 'ok' AS status,
+       (SELECT count(*) FROM tb_lower) AS row_count, CAST(NULL AS VARCHAR) AS error
+UNION ALL
+SELECT 'store.TB_COMPOSITE_KEY', 'store_bronze.tb_composite_key', 'ok',
+       (SELECT count(*) FROM tb_composite_key), NULL
+UNION ALL
+SELECT 'store.tb_nokey', 'store_bronze.tb_nokey', 'ok', (SELECT count(*) FROM tb_nokey), NULL
+"""
+
+
+def surrogate_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """tb_composite_key's key columns with the key hash both load paths compute."""
+    rows = FolderSource(spark, tables_dir).table("tb_composite_key")
+    keys = list(TB_COMPOSITE_KEY.keys)
+    return cdc.bronze_rows(rows.select(*keys), keys, F.lit(None)).select(*keys, cdc.KEY_HASH)

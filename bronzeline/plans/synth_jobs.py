@@ -51,3 +51,12 @@ def random_key_sample(spark: SparkSession, tables_dir: str, seed: str = "42", k:
     ids = read_table(spark, tables_dir, "tb_lower").select("id").distinct()
     hashed = ids.select("id", F.md5(F.concat(F.lit(f"{seed}|"), F.col("id").cast("string"))).alias("h"))
     return top_k(hashed, [F.col("h").asc(), F.col("id").asc()], k).select("rank", "id", "h")
+
+
+# Reference SQL (DuckDB) for the key sample.
+RANDOM_KEY_SAMPLE_SQL = """
+SELECT CAST(rank AS INTEGER) AS rank, id, h FROM (
+  SELECT id, h, row_number() OVER (ORDER BY h, id) AS rank
+  FROM (SELECT DISTINCT id, md5('42|' || CAST(id AS VARCHAR)) AS h FROM tb_lower))
+WHERE rank <= 5
+"""
