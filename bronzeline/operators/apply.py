@@ -74,6 +74,11 @@ def rejects(decoded: DataFrame) -> DataFrame:
                     *[c for c in ("key", "value") if c in decoded.columns]))
 
 
+def quarantine_rows(decoded: DataFrame) -> DataFrame:
+    """Rejected frames, once each, with their reason and original key and value bytes."""
+    return rejects(decoded).dropDuplicates(["topic", "partition", "offset"])
+
+
 def winning_changes(decoded: DataFrame, layout: TopicLayout, target: T.StructType,
                     spec: TableSpec, sequence_kind: str = "offset") -> DataFrame:
     seq, _ = sequence_for(sequence_kind)
@@ -116,23 +121,26 @@ def apply_change_batch(spark: SparkSession, lake: str, records: DataFrame, batch
         base = table.latest_version(at_most=batch_id)
         state = table.read(base)
         target = source_schema(state.schema)
-        decoded = decode_topic(records, registry, layouts[spec.topic], keep_bytes=True)
+        decoded = decode_topic(records, registry, layouts[spec.topic])
         decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
+        latest = None
         try:
-            bad = rejects(decoded)
             LakeTable(spark, lake, side_table(QUARANTINE_NAMESPACE, spec.target)).write_version(
-                bad.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id + 1)
-            latest = winning_changes(decoded.drop("key", "value"), layouts[spec.topic],
-                                     target, spec, sequence_kind)
+                quarantine_rows(decoded).withColumn("batch_id", F.lit(batch_id).cast("long")),
+                batch_id + 1)
+            # The winners feed three joins of the merge: compute them once.
+            latest = winning_changes(decoded, layouts[spec.topic], target, spec, sequence_kind)
+            latest = latest.persist(StorageLevel.MEMORY_AND_DISK)
             merged = cdc.merge_latest(state, latest, spec.keys)
             version = table.write_version(merged, batch_id + 1)
+            consumed = (decoded.groupBy("topic", "partition")
+                        .agg(F.max("offset").alias("max_offset"), F.count("*").alias("records"))
+                        .withColumn("batch_id", F.lit(batch_id).cast("long")))
+            LakeTable(spark, lake, side_table(OFFSETS_NAMESPACE, spec.target)).write_version(
+                consumed, batch_id + 1)
         finally:
+            if latest is not None:
+                latest.unpersist()
             decoded.unpersist()
-        consumed = (records.filter(F.col("topic") == spec.topic)
-                    .groupBy("topic", "partition")
-                    .agg(F.max("offset").alias("max_offset"), F.count("*").alias("records"))
-                    .withColumn("batch_id", F.lit(batch_id).cast("long")))
-        LakeTable(spark, lake, side_table(OFFSETS_NAMESPACE, spec.target)).write_version(
-            consumed, batch_id + 1)
         results.append(TableResult(spec.topic, spec.target, "applied", n, version))
     return results

@@ -53,12 +53,9 @@ def decode_binary_topics(spark: SparkSession, tables_dir: str, prefix: str = "lo
                          keep_bytes: bool = False) -> DataFrame:
     """Decode every binary topic, each with its own layout; common columns only."""
     records = _records(spark, tables_dir)
-    reg_df = ch.read_table(spark, tables_dir, "schema_registry")
-    registry = ch.load_registry(reg_df)
-    subjects = [(int(r.schema_id), r.subject, int(r.version))
-                for r in ch.registry_subjects(reg_df).collect()]
+    registry, subjects = ch.load_registry_entries(ch.read_table(spark, tables_dir, "schema_registry"))
     common = ["topic", "partition", "offset", "timestamp", "key_schema_id", "value_schema_id",
-              "status", "op", "ts_ms"] + (["key", "value"] if keep_bytes else [])
+              "status", "op", "ts_ms", "key", "value"]
     parts = [ch.decode_topic(records, registry, ch.topic_layout(registry, subjects, t),
                              keep_bytes).select(*common)
              for t in binary_topic_names(records, prefix)]
@@ -248,10 +245,7 @@ def run_batch_apply(spark: SparkSession, tables_dir: str, lake: str, specs=STORE
     """Snapshot every keyed table to version 0, then apply the whole change log as batch 0."""
     seq_type = OFFSET_SEQ if sequence_kind == "offset" else TIME_SEQ
     write_snapshot_states(spark, tables_dir, lake, specs, load_time, seq_type)
-    registry, layouts = ch.read_registry(spark, tables_dir), {}
-    for spec in specs:
-        if spec.keyed:
-            layouts[spec.topic] = ch.prepare_topic(spark, tables_dir, spec.topic)[1]
+    registry, layouts = ch.prepare_topics(spark, tables_dir, [s.topic for s in specs if s.keyed])
     results = apply_change_batch(spark, lake, _records(spark, tables_dir), 0, specs,
                                  registry, layouts, sequence_kind)
     for r in results:

@@ -153,8 +153,12 @@ def logical_name(node: Node) -> str | None:
 # ---------------------------------------------------------------- binary reading
 
 def _read_long(buf: bytes, pos: int):
-    shift = 0
-    acc = 0
+    b = buf[pos]
+    if b < 0x80:
+        return (b >> 1) ^ -(b & 1), pos + 1
+    acc = b & 0x7F
+    shift = 7
+    pos += 1
     while True:
         b = buf[pos]
         pos += 1
@@ -241,22 +245,33 @@ def _reader(node: Node, cache: dict):
             return symbols[i], pos
     elif k == "union":
         readers = [_reader(b, cache) for b in node.branches]
-
-        def read(buf, pos):
-            i, pos = _read_long(buf, pos)
-            if not 0 <= i < len(readers):
+        if len(readers) == 2 and node.branches[0].kind == "null":
+            value_reader = readers[1]
+
+            def read(buf, pos):
+                # [null, X]: branch 0 is one zero byte, branch 1 one byte 0x02.
+                b = buf[pos]
+                if b == 0:
+                    return None, pos + 1
+                if b == 2:
+                    return value_reader(buf, pos + 1)
                 raise AvroDecodeError("bad union branch")
-            return readers[i](buf, pos)
+        else:
+            def read(buf, pos):
+                i, pos = _read_long(buf, pos)
+                if not 0 <= i < len(readers):
+                    raise AvroDecodeError("bad union branch")
+                return readers[i](buf, pos)
     elif k == "record":
-        holder = {}
+        fields: list = []
 
         def read(buf, pos):
             out = {}
-            for name, r in holder["fields"]:
+            for name, r in fields:
                 out[name], pos = r(buf, pos)
             return out, pos
         cache[key] = read
-        holder["fields"] = [(n, _reader(f, cache)) for n, f in node.fields]
+        fields.extend((n, _reader(f, cache)) for n, f in node.fields)
         return read
     elif k in ("array", "map"):
         inner = _reader(node.items if k == "array" else node.values, cache)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -169,7 +170,7 @@ def topic_layout(registry: dict[int, str], subjects: list[tuple[int, str, int]],
     )
 
 
-def decoded_schema(layout: TopicLayout, keep_bytes: bool) -> T.StructType:
+def decoded_schema(layout: TopicLayout, keep_bytes: bool = False) -> T.StructType:
     fields = [
         T.StructField("topic", T.StringType()),
         T.StructField("partition", T.IntegerType()),
@@ -183,9 +184,10 @@ def decoded_schema(layout: TopicLayout, keep_bytes: bool) -> T.StructType:
         T.StructField("key_image", layout.key),
         T.StructField("before", layout.image),
         T.StructField("after", layout.image),
+        # Original bytes, kept only for rejected frames (null for every other row).
+        T.StructField("key", T.BinaryType()),
+        T.StructField("value", T.BinaryType()),
     ]
-    if keep_bytes:
-        fields += [T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType())]
     return T.StructType(fields)
 
 
@@ -195,17 +197,39 @@ def _frame_id(b):
     return int.from_bytes(b[1:5], "big")
 
 
-def _project(record, names):
-    if record is None:
-        return None
-    return {n: record.get(n) for n in names}
+class _StructBuilder:
+    """Collects row images field by field and builds one Arrow struct column."""
+
+    def __init__(self, arrow_type: pa.StructType):
+        self.type = arrow_type
+        self.names = [arrow_type.field(i).name for i in range(arrow_type.num_fields)]
+        self.columns = [[] for _ in self.names]
+        self.valid = []
+
+    def add(self, record):
+        if record is None:
+            self.valid.append(False)
+            for c in self.columns:
+                c.append(None)
+            return
+        self.valid.append(True)
+        get = record.get
+        for name, c in zip(self.names, self.columns):
+            c.append(get(name))
+
+    def finish(self) -> pa.Array:
+        arrays = [pa.array(c, type=self.type.field(i).type) for i, c in enumerate(self.columns)]
+        mask = pa.array([not v for v in self.valid], type=pa.bool_())
+        if not arrays:
+            return pa.nulls(len(self.valid), type=self.type)
+        return pa.StructArray.from_arrays(arrays, fields=list(self.type), mask=mask)
 
 
 def make_batch_decoder(registry: dict[int, str], layout: TopicLayout, keep_bytes: bool):
     """The function each task runs over its Arrow batches of change records."""
     out_schema = to_arrow_schema(decoded_schema(layout, keep_bytes))
-    image_names = [f.name for f in layout.image.fields]
-    key_names = [f.name for f in layout.key.fields]
+    key_type = out_schema.field("key_image").type
+    image_type = out_schema.field("before").type
 
     def decode_batches(batches):
         readers: dict[int, object] = {}
@@ -222,59 +246,65 @@ def make_batch_decoder(registry: dict[int, str], layout: TopicLayout, keep_bytes
             keys = batch.column("key").to_pylist()
             values = batch.column("value").to_pylist()
             n = len(values)
-            kids, vids, status, ops, ts, kimg, before, after = ([None] * n for _ in range(8))
+            kids, vids, status, ops, ts = ([None] * n for _ in range(5))
+            kimg, before, after = _StructBuilder(key_type), _StructBuilder(image_type), _StructBuilder(image_type)
             for i in range(n):
                 k, v = keys[i], values[i]
                 kid = _frame_id(k)
                 kids[i] = kid
+                key_value = None
                 if kid is not None and k[0] == 0 and kid in registry:
                     r = reader(kid)
                     if r is not None:
                         try:
-                            kimg[i] = _project(r(k[5:]), key_names)
+                            key_value = r(k[5:])
                         except avro.AvroDecodeError:
-                            pass
+                            key_value = None
+                kimg.add(key_value if isinstance(key_value, dict) else None)
+                env = None
                 if v is None:
                     status[i] = TOMBSTONE
-                    continue
-                if len(v) < 5:
+                elif len(v) < 5:
                     status[i] = SHORT_FRAME
-                    continue
-                vid = int.from_bytes(v[1:5], "big")
-                vids[i] = vid
-                if v[0] != 0:
-                    status[i] = BAD_MAGIC
-                    continue
-                if vid not in registry:
-                    status[i] = UNKNOWN_SCHEMA
-                    continue
-                r = reader(vid)
-                try:
-                    if r is None:
-                        raise avro.AvroDecodeError("schema does not parse")
-                    env = r(v[5:])
-                except avro.AvroDecodeError:
-                    status[i] = UNDECODABLE
-                    continue
-                status[i] = OK
+                else:
+                    vid = int.from_bytes(v[1:5], "big")
+                    vids[i] = vid
+                    if v[0] != 0:
+                        status[i] = BAD_MAGIC
+                    elif vid not in registry:
+                        status[i] = UNKNOWN_SCHEMA
+                    else:
+                        r = reader(vid)
+                        try:
+                            if r is None:
+                                raise avro.AvroDecodeError("schema does not parse")
+                            env = r(v[5:])
+                            status[i] = OK
+                        except avro.AvroDecodeError:
+                            status[i] = UNDECODABLE
                 if isinstance(env, dict):
                     ops[i] = env.get("op")
                     ts[i] = env.get("ts_ms")
-                    before[i] = _project(env.get("before"), image_names)
-                    after[i] = _project(env.get("after"), image_names)
+                    b, a = env.get("before"), env.get("after")
+                    before.add(b if isinstance(b, dict) else None)
+                    after.add(a if isinstance(a, dict) else None)
+                else:
+                    before.add(None)
+                    after.add(None)
             cols = [batch.column("topic"), batch.column("partition"), batch.column("offset"),
                     batch.column("timestamp")]
             cols = [c.cast(out_schema.field(j).type) for j, c in enumerate(cols)]
             cols += [
                 pa.array(kids, pa.int64()), pa.array(vids, pa.int64()),
                 pa.array(status, pa.string()), pa.array(ops, pa.string()),
-                pa.array(ts, pa.int64()),
-                pa.array(kimg, out_schema.field("key_image").type),
-                pa.array(before, out_schema.field("before").type),
-                pa.array(after, out_schema.field("after").type),
+                pa.array(ts, pa.int64()), kimg.finish(), before.finish(), after.finish(),
             ]
             if keep_bytes:
                 cols += [batch.column("key"), batch.column("value")]
+            else:
+                rejected = pa.array([st not in (OK, TOMBSTONE) for st in status], pa.bool_())
+                cols += [pc.if_else(rejected, batch.column("key"), pa.scalar(None, pa.binary())),
+                         pc.if_else(rejected, batch.column("value"), pa.scalar(None, pa.binary()))]
             yield pa.RecordBatch.from_arrays(cols, schema=out_schema)
 
     return decode_batches
@@ -288,22 +318,44 @@ def decode_topic(records: DataFrame, registry: dict[int, str], layout: TopicLayo
     decoded message, ``tombstone`` for a null value, or the reason the value
     is invalid.  ``key_image`` is the decoded message key (null when it cannot
     be decoded); ``before`` and ``after`` are the envelope's row images in the
-    topic's layout, still in the connector's encodings.
+    topic's layout, still in the connector's encodings.  ``key`` and ``value``
+    carry the original bytes of rejected frames only, or of every row with
+    ``keep_bytes``.
     """
-    ship_package(records.sparkSession)
+    spark = records.sparkSession
+    ship_package(spark)
     cols = ["topic", "partition", "offset", "timestamp", "key", "value"]
     fn = make_batch_decoder(registry, layout, keep_bytes)
-    return (records.filter(F.col("topic") == layout.topic).select(*cols)
-            .mapInArrow(fn, decoded_schema(layout, keep_bytes)))
+    topic_rows = records.filter(F.col("topic") == layout.topic).select(*cols)
+    # Decoding is CPU work in Python: when the input arrives in fewer splits than
+    # there are cores (one large file), spread it first; many files need no shuffle.
+    cores = spark.sparkContext.defaultParallelism
+    if topic_rows.rdd.getNumPartitions() < cores:
+        topic_rows = topic_rows.repartition(cores)
+    return topic_rows.mapInArrow(fn, decoded_schema(layout, keep_bytes))
+
+
+def load_registry_entries(registry: DataFrame, max_rows: int = MAX_REGISTRY_ROWS):
+    """Schema texts by id and (id, subject, version) triples, after one size-checked read."""
+    rows = (registry.select("schema_id", "subject", "version", "schema_text")
+            .limit(max_rows + 1).collect())
+    if len(rows) > max_rows:
+        raise ValueError(f"schema registry has more than {max_rows} rows")
+    texts = {int(r.schema_id): r.schema_text for r in rows}
+    subjects = [(int(r.schema_id), r.subject, int(r.version)) for r in rows]
+    return texts, subjects
+
+
+def prepare_topics(spark: SparkSession, tables_dir: str, topics):
+    """Registry and the layout of each topic, from the registry table of ``tables_dir``."""
+    registry, subjects = load_registry_entries(read_table(spark, tables_dir, "schema_registry"))
+    return registry, {t: topic_layout(registry, subjects, t) for t in topics}
 
 
 def prepare_topic(spark: SparkSession, tables_dir: str, topic: str):
     """Registry and layout for ``topic`` from the registry table of ``tables_dir``."""
-    reg_df = read_table(spark, tables_dir, "schema_registry")
-    registry = load_registry(reg_df)
-    subjects = [(int(r.schema_id), r.subject, int(r.version))
-                for r in registry_subjects(reg_df).collect()]
-    return registry, topic_layout(registry, subjects, topic)
+    registry, layouts = prepare_topics(spark, tables_dir, [topic])
+    return registry, layouts[topic]
 
 
 def decoded_changes(spark: SparkSession, tables_dir: str, topic: str,
