@@ -63,7 +63,9 @@ def decode_messages(tables_dir, topic):
             except avro.AvroDecodeError:
                 key = None
         image = env["before"] if env["op"] == "d" else env["after"]
+        broker = r["timestamp"] if r["timestamp"].tzinfo else r["timestamp"].replace(tzinfo=UTC)
         out.append({"partition": r["partition"], "offset": r["offset"], "op": env["op"],
+                    "broker_ms": micros(broker) // 1000,
                     "ts_ms": env["ts_ms"], "key": key, "image": image})
     return out
 
