@@ -29,10 +29,6 @@ from bronzeline.spec import bronze_name, split_topic
 
 log = logging.getLogger(__name__)
 
-# Topics are few; a change log naming more distinct topics than this is misread.
-MAX_TOPICS = 10_000
-
-
 def _records(spark, tables_dir):
     return ch.read_change_records(spark, tables_dir)
 
@@ -41,28 +37,11 @@ def _decoded(spark, tables_dir, topic, keep_bytes=False):
     return ch.decoded_changes(spark, tables_dir, topic, keep_bytes)
 
 
-def binary_topic_names(records: DataFrame, prefix: str = "local.") -> list[str]:
-    rows = (ch.binary_topics(records, prefix).select("topic").distinct()
-            .limit(MAX_TOPICS + 1).collect())
-    if len(rows) > MAX_TOPICS:
-        raise ValueError("too many distinct topics")
-    return sorted(r.topic for r in rows)
-
-
-def decode_binary_topics(spark: SparkSession, tables_dir: str, prefix: str = "local.",
-                         keep_bytes: bool = False) -> DataFrame:
-    """Decode every binary topic, each with its own layout; common columns only."""
-    records = _records(spark, tables_dir)
-    registry, subjects = ch.load_registry_entries(ch.read_table(spark, tables_dir, "schema_registry"))
-    common = ["topic", "partition", "offset", "timestamp", "key_schema_id", "value_schema_id",
-              "status", "op", "ts_ms", "key", "value"]
-    parts = [ch.decode_topic(records, registry, ch.topic_layout(registry, subjects, t),
-                             keep_bytes).select(*common)
-             for t in binary_topic_names(records, prefix)]
-    if not parts:
-        return spark.createDataFrame([], ch.decoded_schema(
-            ch.TopicLayout("", ch.T.StructType(), ch.T.StructType()), keep_bytes)).select(*common)
-    return reduce(DataFrame.unionByName, parts)
+def decode_binary_topics(spark: SparkSession, tables_dir: str, prefix: str = "local.") -> DataFrame:
+    """Status, op and ts_ms of every message of the binary topics, decoded in one pass."""
+    records = ch.binary_topics(_records(spark, tables_dir), prefix)
+    registry = ch.read_registry(spark, tables_dir)
+    return ch.decode_status(records, registry)
 
 
 # ---------------------------------------------------------------- frames, ids and counts

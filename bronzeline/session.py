@@ -95,5 +95,13 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    if not sc.master.startswith("local"):
+        # Executors fetch the code from shared storage, never from a local folder.
+        shared = f"{checkpoint_root(spark)}/_code/bronzeline-{uuid.uuid4().hex[:12]}.zip"
+        jvm = sc._jvm
+        dst = jvm.org.apache.hadoop.fs.Path(shared)
+        dst.getFileSystem(sc._jsc.hadoopConfiguration()).copyFromLocalFile(
+            jvm.org.apache.hadoop.fs.Path(zip_path), dst)
+        zip_path = shared
     sc.addPyFile(zip_path)
     _SHIPPED.add(app)

@@ -225,11 +225,26 @@ class _StructBuilder:
         return pa.StructArray.from_arrays(arrays, fields=list(self.type), mask=mask)
 
 
-def make_batch_decoder(registry: dict[int, str], layout: TopicLayout, keep_bytes: bool):
-    """The function each task runs over its Arrow batches of change records."""
-    out_schema = to_arrow_schema(decoded_schema(layout, keep_bytes))
-    key_type = out_schema.field("key_image").type
-    image_type = out_schema.field("before").type
+STATUS_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()), T.StructField("timestamp", T.TimestampType()),
+    T.StructField("key_schema_id", T.LongType()), T.StructField("value_schema_id", T.LongType()),
+    T.StructField("status", T.StringType()), T.StructField("op", T.StringType()),
+    T.StructField("ts_ms", T.LongType()), T.StructField("key", T.BinaryType()),
+    T.StructField("value", T.BinaryType())])
+
+
+def make_batch_decoder(registry: dict[int, str], layout: TopicLayout | None, keep_bytes: bool):
+    """The function each task runs over its Arrow batches of change records.
+
+    Without a ``layout`` only the status, op and ts_ms of each message are
+    returned (the envelope is still decoded in full to validate it), which
+    serves every topic in one pass.
+    """
+    with_images = layout is not None
+    out_schema = to_arrow_schema(decoded_schema(layout, keep_bytes) if with_images else STATUS_SCHEMA)
+    key_type = out_schema.field("key_image").type if with_images else None
+    image_type = out_schema.field("before").type if with_images else None
 
     def decode_batches(batches):
         readers: dict[int, object] = {}
@@ -247,20 +262,23 @@ def make_batch_decoder(registry: dict[int, str], layout: TopicLayout, keep_bytes
             values = batch.column("value").to_pylist()
             n = len(values)
             kids, vids, status, ops, ts = ([None] * n for _ in range(5))
-            kimg, before, after = _StructBuilder(key_type), _StructBuilder(image_type), _StructBuilder(image_type)
+            if with_images:
+                kimg, before, after = (_StructBuilder(key_type), _StructBuilder(image_type),
+                                       _StructBuilder(image_type))
             for i in range(n):
                 k, v = keys[i], values[i]
                 kid = _frame_id(k)
                 kids[i] = kid
                 key_value = None
-                if kid is not None and k[0] == 0 and kid in registry:
+                if with_images and kid is not None and k[0] == 0 and kid in registry:
                     r = reader(kid)
                     if r is not None:
                         try:
                             key_value = r(k[5:])
                         except avro.AvroDecodeError:
                             key_value = None
-                kimg.add(key_value if isinstance(key_value, dict) else None)
+                if with_images:
+                    kimg.add(key_value if isinstance(key_value, dict) else None)
                 env = None
                 if v is None:
                     status[i] = TOMBSTONE
@@ -285,20 +303,19 @@ def make_batch_decoder(registry: dict[int, str], layout: TopicLayout, keep_bytes
                 if isinstance(env, dict):
                     ops[i] = env.get("op")
                     ts[i] = env.get("ts_ms")
-                    b, a = env.get("before"), env.get("after")
+                if with_images:
+                    b = env.get("before") if isinstance(env, dict) else None
+                    a = env.get("after") if isinstance(env, dict) else None
                     before.add(b if isinstance(b, dict) else None)
                     after.add(a if isinstance(a, dict) else None)
-                else:
-                    before.add(None)
-                    after.add(None)
             cols = [batch.column("topic"), batch.column("partition"), batch.column("offset"),
                     batch.column("timestamp")]
             cols = [c.cast(out_schema.field(j).type) for j, c in enumerate(cols)]
-            cols += [
-                pa.array(kids, pa.int64()), pa.array(vids, pa.int64()),
-                pa.array(status, pa.string()), pa.array(ops, pa.string()),
-                pa.array(ts, pa.int64()), kimg.finish(), before.finish(), after.finish(),
-            ]
+            cols += [pa.array(kids, pa.int64()), pa.array(vids, pa.int64()),
+                     pa.array(status, pa.string()), pa.array(ops, pa.string()),
+                     pa.array(ts, pa.int64())]
+            if with_images:
+                cols += [kimg.finish(), before.finish(), after.finish()]
             if keep_bytes:
                 cols += [batch.column("key"), batch.column("value")]
             else:
@@ -322,16 +339,10 @@ def decode_topic(records: DataFrame, registry: dict[int, str], layout: TopicLayo
     carry the original bytes of rejected frames only, or of every row with
     ``keep_bytes``.
     """
-    spark = records.sparkSession
-    ship_package(spark)
+    ship_package(records.sparkSession)
     cols = ["topic", "partition", "offset", "timestamp", "key", "value"]
     fn = make_batch_decoder(registry, layout, keep_bytes)
-    topic_rows = records.filter(F.col("topic") == layout.topic).select(*cols)
-    # Decoding is CPU work in Python: when the input arrives in fewer splits than
-    # there are cores (one large file), spread it first; many files need no shuffle.
-    cores = spark.sparkContext.defaultParallelism
-    if topic_rows.rdd.getNumPartitions() < cores:
-        topic_rows = topic_rows.repartition(cores)
+    topic_rows = spread_for_decoding(records.filter(F.col("topic") == layout.topic).select(*cols))
     return topic_rows.mapInArrow(fn, decoded_schema(layout, keep_bytes))
 
 
@@ -346,6 +357,26 @@ def load_registry_entries(registry: DataFrame, max_rows: int = MAX_REGISTRY_ROWS
     return texts, subjects
 
 
+def spread_for_decoding(rows: DataFrame) -> DataFrame:
+    """Decoding is CPU work in Python: when the input arrives in fewer splits than
+    there are cores (one large file), spread it first; many files need no shuffle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        return rows.repartition(cores)
+    return rows
+
+
+def decode_status(records: DataFrame, registry: dict[int, str]) -> DataFrame:
+    """Status, op and ts_ms of every framed message of all topics, in one pass.
+
+    Rejected frames keep their key and value bytes; images are not built.
+    """
+    ship_package(records.sparkSession)
+    cols = ["topic", "partition", "offset", "timestamp", "key", "value"]
+    fn = make_batch_decoder(registry, None, False)
+    return spread_for_decoding(records.select(*cols)).mapInArrow(fn, STATUS_SCHEMA)
+
+
 def prepare_topics(spark: SparkSession, tables_dir: str, topics):
     """Registry and the layout of each topic, from the registry table of ``tables_dir``."""
     registry, subjects = load_registry_entries(read_table(spark, tables_dir, "schema_registry"))

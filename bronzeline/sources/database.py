@@ -1,10 +1,11 @@
 """Reading operational source databases: whole tables, queries and parallel range reads.
 
 ``JdbcSource`` reads through Spark's JDBC data source (MySQL or SQL Server
-drivers must be on the class path).  ``FolderSource`` serves the same calls
-from a folder holding one Parquet copy per table, which is how the jobs run
-offline; both share the range planning, so a range read returns every row
-exactly once however many ranges are used.
+drivers must be on the class path); its range reads run one query per range
+predicate from ``range_predicates``, which together cover every row exactly
+once, nulls and out-of-bound values included.  ``FolderSource`` serves the
+same calls from a folder holding one Parquet copy per table, which is how the
+jobs run offline, with the same range planning.
 """
 
 from __future__ import annotations
@@ -64,9 +65,10 @@ class JdbcSource:
                           f"FROM {name}")
 
     def ranges(self, name: str, column: str, lower, upper, partitions: int) -> DataFrame:
-        return (self._reader().option("dbtable", name).option("partitionColumn", column)
-                .option("lowerBound", str(lower)).option("upperBound", str(upper))
-                .option("numPartitions", str(partitions)).load())
+        """One JDBC query per range predicate, run in parallel by Spark's tasks."""
+        preds = range_predicates(column, lower, upper, partitions)
+        return self.spark.read.jdbc(self.url, name, predicates=preds,
+                                    properties={k: str(v) for k, v in self.properties.items()})
 
 
 @dataclass
@@ -89,6 +91,11 @@ class FolderSource:
                                     F.max(column).alias("upper_bound"))
 
     def ranges(self, name: str, column: str, lower, upper, partitions: int) -> DataFrame:
+        """One filtered scan per range predicate, as a database would serve each range.
+
+        Parquet row-group statistics let each scan skip row groups outside its
+        range when the copy is clustered on the split column.
+        """
         parts = [self.table(name).filter(p) for p in range_predicates(column, lower, upper, partitions)]
         return reduce(DataFrame.unionByName, parts)
 
