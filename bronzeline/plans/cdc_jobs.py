@@ -278,6 +278,37 @@ def bronze_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, audits)
 
 
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected frames per topic, reason and UTC broker day, to watch producer health."""
+    decoded = decode_binary_topics(spark, tables_dir)
+    return (rejects(decoded).join(decoded.select("topic", "partition", "offset", "timestamp"),
+                                  ["topic", "partition", "offset"])
+            .dropDuplicates(["topic", "partition", "offset"])
+            .groupBy("topic", "reason", F.to_date("timestamp").alias("day"))
+            .agg(F.count("*").alias("records")))
+
+
+def bronze_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per keyed bronze table after the apply: rows, newest applied change, newest broker
+    record of its topic, and how far the table trails the topic in milliseconds."""
+    lake = new_run_dir(spark, "bronze_freshness")
+    run_batch_apply(spark, tables_dir, lake, STORE_TABLES)
+    newest = (_records(spark, tables_dir).groupBy("topic")
+              .agg(F.max("timestamp").alias("newest_broker")))
+    parts = []
+    for spec in STORE_TABLES:
+        if not spec.keyed:
+            continue
+        stats = bronze_table(spark, lake, spec.target).agg(
+            F.count("*").alias("rows"), F.max(cdc.AUDIT).alias("newest_applied"))
+        parts.append(stats.select(F.lit(spec.target).alias("table_name"), F.lit(spec.topic).alias("topic"),
+                                  "rows", "newest_applied"))
+    out = reduce(DataFrame.unionByName, parts)
+    return (out.join(newest, "topic", "left")
+            .select("table_name", "rows", "newest_applied", "newest_broker",
+                    (F.unix_millis("newest_broker") - F.unix_millis("newest_applied")).alias("lag_ms")))
+
+
 # ---------------------------------------------------------------- approximate reports
 
 def replication_lag_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:

@@ -168,3 +168,30 @@ def test_changed_keys_estimate_within_five_percent(spark, mid_dir):
     assert got.keys() == exact.keys()
     for k, keys_seen in exact.items():
         assert abs(got[k] - len(keys_seen)) <= 0.05 * len(keys_seen), k
+
+
+def test_quarantine_summary(spark, d):
+    from collections import Counter
+    stamp = {(r["topic"], r["partition"], r["offset"]): r["timestamp"]
+             for r in pq.read_table(f"{d}/change_records.parquet").to_pylist()}
+    want = Counter()
+    for k, (_, reason) in reasons(d).items():
+        t = stamp[k] if stamp[k].tzinfo else stamp[k].replace(tzinfo=dt.timezone.utc)
+        want[(k[0], reason, t.astimezone(dt.timezone.utc).date())] += 1
+    got = {(r.topic, r.reason, r.day): r.records for r in cdc_jobs.quarantine_summary(spark, d).collect()}
+    assert got == dict(want)
+
+
+def test_bronze_freshness(spark, small_dir):
+    df = cdc_jobs.bronze_freshness(spark, small_dir).select(
+        "table_name", "rows", F.unix_micros("newest_applied").alias("applied"),
+        F.unix_micros("newest_broker").alias("broker"), "lag_ms")
+    rows = {r.table_name: r for r in df.collect()}
+    state = replay.replay_lower(small_dir, dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc))
+    lower = rows["store_bronze.tb_lower"]
+    assert lower.rows == len(state)
+    assert lower.applied == max(r["last_applied_date"] for r in state.values())
+    broker = max(replay.micros(r["timestamp"] if r["timestamp"].tzinfo else r["timestamp"].replace(tzinfo=replay.UTC))
+                 for r in replay.read(f"{small_dir}/change_records.parquet") if r["topic"] == "local.store.tb_lower")
+    assert lower.broker == broker
+    assert lower.lag_ms == broker // 1000 - lower.applied // 1000
