@@ -19,7 +19,6 @@ from bronzeline.functions.keys import surrogate_key
 from bronzeline.functions.temporal import DEFAULT_SOURCE_ZONE, decode_logical, event_time
 from bronzeline.sources.changes import OK, TopicLayout
 
-META = ["__op", "__ts_ms", "__offset", "__partition"]
 SEQ = "_seq"
 DELETED = "_deleted"
 AUDIT = "last_applied_date"

@@ -111,9 +111,6 @@ def synthetic_rows(spark: SparkSession, schema: T.StructType, n: int, seed=42,
 
 # ---------------------------------------------------------------- change logs
 
-OPS = ("c", "u", "d")
-
-
 def normalised_rates(insert: float, update: float, delete: float) -> tuple[float, float, float]:
     total = insert + update + delete
     if total <= 0:

@@ -25,7 +25,6 @@ from bronzeline.session import new_run_dir
 from bronzeline.sinks.lake import LakeTable
 from bronzeline.sources import changes as ch
 from bronzeline.sources.json_changes import decode_json_topic
-from bronzeline.spec import bronze_name, split_topic
 
 log = logging.getLogger(__name__)
 
@@ -95,10 +94,6 @@ def topic_route(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- decoding
 
-def _valid_distinct(decoded: DataFrame, cols) -> DataFrame:
-    return cdc.valid(decoded).dropDuplicates(["topic", "partition", "offset"]).select(*cols)
-
-
 def envelope_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid tb_lower message as its row image (encoded) plus change metadata."""
     decoded, layout = _decoded(spark, tables_dir, TB_LOWER.topic)
@@ -165,12 +160,13 @@ def change_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def op_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid messages per topic counted as deletes (op d) and upserts (other ops)."""
-    decoded = cdc.valid(decode_binary_topics(spark, tables_dir))
-    action = (F.when(F.col("op") == "d", "delete")
-              .when(F.col("op").isNotNull(), "upsert"))
-    return (decoded.dropDuplicates(["topic", "partition", "offset"])
-            .filter(action.isNotNull())
-            .groupBy("topic", action.alias("action")).agg(F.count("*").alias("messages")))
+    decoded = (cdc.valid(decode_binary_topics(spark, tables_dir))
+               .dropDuplicates(["topic", "partition", "offset"])
+               .withColumnRenamed("op", "__op"))
+    deletes, upserts = cdc.op_split(decoded)
+    return (deletes.withColumn("action", F.lit("delete"))
+            .unionByName(upserts.withColumn("action", F.lit("upsert")))
+            .groupBy("topic", "action").agg(F.count("*").alias("messages")))
 
 
 def json_decode(spark: SparkSession, tables_dir: str, topic: str = "json.store.tb_nokey",
@@ -335,14 +331,6 @@ def changed_keys_estimate(spark: SparkSession, tables_dir: str, rsd: float = 0.0
                  F.approx_count_distinct("key", rsd).cast("double").alias("keys_estimate")))
 
 
-def topic_targets(topics: list[str]) -> dict[str, str]:
-    """Bronze table each topic name feeds."""
-    out = {}
-    for t in topics:
-        _, db, table = split_topic(t)
-        out[t] = bronze_name(f"{db}.{table}")
-    return out
-
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Frames are read through hex text: byte i of a blob is hex characters 2i-1 and 2i.

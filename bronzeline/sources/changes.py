@@ -103,10 +103,6 @@ def read_registry(spark: SparkSession, tables_dir: str) -> dict[int, str]:
     return load_registry(read_table(spark, tables_dir, "schema_registry"))
 
 
-def registry_subjects(registry: DataFrame) -> DataFrame:
-    return registry.select("schema_id", "subject", "version")
-
-
 @dataclass
 class TopicLayout:
     """What the writer schemas of one topic decode to.

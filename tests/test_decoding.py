@@ -195,3 +195,21 @@ def test_bronze_freshness(spark, small_dir):
                  for r in replay.read(f"{small_dir}/change_records.parquet") if r["topic"] == "local.store.tb_lower")
     assert lower.broker == broker
     assert lower.lag_ms == broker // 1000 - lower.applied // 1000
+
+
+def test_op_split_counts(spark, d):
+    from collections import Counter
+    want = Counter()
+    for topic in ("local.store.tb_lower", "local.store.TB_COMPOSITE_KEY"):
+        for m in replay.decode_messages(d, topic):
+            if m["op"] is not None:
+                want[(topic, "delete" if m["op"] == "d" else "upsert")] += 1
+    got = {(r.topic, r.action): r.messages for r in cdc_jobs.op_split(spark, d).collect()}
+    assert got == dict(want)
+
+
+def test_cast_to_source_types(spark):
+    from bronzeline.operators.catalog import cast_to_source_types
+    raw = spark.createDataFrame([("12", "2021-01-14", "x")], "a string, b string, c string")
+    row = cast_to_source_types(raw, {"a": "int", "b": "date", "c": "int"}).first()
+    assert (row.a, row.b, row.c) == (12, dt.date(2021, 1, 14), None)
