@@ -96,7 +96,8 @@ class FolderSource:
         Parquet row-group statistics let each scan skip row groups outside its
         range when the copy is clustered on the split column.
         """
-        parts = [self.table(name).filter(p) for p in range_predicates(column, lower, upper, partitions)]
+        table = self.table(name)
+        parts = [table.filter(p) for p in range_predicates(column, lower, upper, partitions)]
         return reduce(DataFrame.unionByName, parts)
 
 
