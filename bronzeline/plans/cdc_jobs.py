@@ -378,3 +378,22 @@ SELECT topic, s[len(s) - 1] || '.' || s[len(s)] AS source_table,
 FROM p
 """
 
+
+JSON_DECODE_SQL = """
+WITH r AS (SELECT DISTINCT "partition", "offset", decode(value) AS v FROM change_records
+           WHERE topic = 'json.store.tb_nokey' AND value IS NOT NULL),
+p AS (SELECT "partition", "offset", json_extract_string(v, '$.payload.op') AS op,
+             CAST(json_extract(v, '$.payload.ts_ms') AS BIGINT) AS ts_ms,
+             CASE WHEN json_extract_string(v, '$.payload.op') = 'd'
+                  THEN json_extract(v, '$.payload.before') ELSE json_extract(v, '$.payload.after') END AS img
+      FROM r)
+SELECT "partition", "offset", op, ts_ms,
+       json_extract_string(img, '$.event_code') AS event_code,
+       json_extract_string(img, '$.char36') AS char36,
+       CAST(json_extract(img, '$.integer1') AS INTEGER) AS integer1,
+       CAST(json_extract(img, '$.double1') AS DOUBLE) AS double1,
+       json_extract_string(img, '$.text1') AS text1,
+       DATE '1970-01-01' + CAST(json_extract(img, '$.date1') AS INTEGER) AS date1,
+       make_timestamp(CAST(json_extract(img, '$.datetime1') AS BIGINT) * 1000) - INTERVAL 9 HOUR AS datetime1
+FROM p
+"""
