@@ -94,6 +94,19 @@ def topic_route(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- decoding
 
+def avro_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every tb_lower message decoded with the writer schema its frame names.
+
+    One row per distinct record: the frame's schema ids, the decode status
+    (``ok``, ``tombstone`` or the reject reason), and for valid messages the
+    envelope's op, ts_ms and both row images in the connector's encodings.
+    """
+    decoded, _ = _decoded(spark, tables_dir, TB_LOWER.topic)
+    return (decoded.dropDuplicates(["partition", "offset"])
+            .select("partition", "offset", "key_schema_id", "value_schema_id", "status", "op", "ts_ms",
+                    "key_image", "before", "after"))
+
+
 def envelope_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid tb_lower message as its row image (encoded) plus change metadata."""
     decoded, layout = _decoded(spark, tables_dir, TB_LOWER.topic)

@@ -213,3 +213,11 @@ def test_cast_to_source_types(spark):
     raw = spark.createDataFrame([("12", "2021-01-14", "x")], "a string, b string, c string")
     row = cast_to_source_types(raw, {"a": "int", "b": "date", "c": "int"}).first()
     assert (row.a, row.b, row.c) == (12, dt.date(2021, 1, 14), None)
+
+
+def test_avro_decode_statuses_match(spark, d):
+    got = {(r.partition, r.offset): r.status for r in cdc_jobs.avro_decode(spark, d).collect()}
+    bad = {(p, o): reason for (t, p, o), (_, reason) in reasons(d).items() if t == "local.store.tb_lower"}
+    valid = {(m["partition"], m["offset"]) for m in replay.decode_messages(d, "local.store.tb_lower")}
+    assert {k for k, v in got.items() if v == "ok"} == valid
+    assert {k: v for k, v in got.items() if v not in ("ok", "tombstone")} == bad
