@@ -353,12 +353,17 @@ def load_registry_entries(registry: DataFrame, max_rows: int = MAX_REGISTRY_ROWS
     return texts, subjects
 
 
+# Most splits a few-file input is spread over before decoding; a micro-batch is
+# small next to a large cluster, so using every core would only make tiny tasks.
+MAX_DECODE_SPREAD = 64
+
+
 def spread_for_decoding(rows: DataFrame) -> DataFrame:
     """Decoding is CPU work in Python: when the input arrives in fewer splits than
     there are cores (one large file), spread it first; many files need no shuffle."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        return rows.repartition(cores)
+    target = min(rows.sparkSession.sparkContext.defaultParallelism, MAX_DECODE_SPREAD)
+    if rows.rdd.getNumPartitions() < target:
+        return rows.repartition(target)
     return rows
 
 
