@@ -17,6 +17,7 @@ JVM_ONLY = [
     metric_jobs.threshold_alerts, metric_jobs.cluster_metrics, metric_jobs.running_apps,
     search_jobs.ngram_postings, search_jobs.word_shingles, search_jobs.path_prefixes,
     search_jobs.delimited_terms, search_jobs.word_parts, search_jobs.ngram_search,
+    search_jobs.keyword_normalize, search_jobs.search_index_build,
 ]
 
 
