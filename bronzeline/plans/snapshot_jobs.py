@@ -20,6 +20,7 @@ from bronzeline.sinks.files import write_dated_layout
 from bronzeline.sinks.lake import LakeTable, create_namespace
 from bronzeline.sources.database import DEFAULT_PARTITIONS, FolderSource, range_scan
 from bronzeline.sources.files import dated_folder_summary
+from bronzeline.sources.tables import read_table
 from bronzeline.spec import TableSpec
 
 log = logging.getLogger(__name__)
@@ -139,7 +140,7 @@ def split_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored tb_composite_key table with its column names in their case."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/tb_composite_key.parquet")
+    return read_table(spark, tables_dir, "tb_composite_key")
 
 
 def widened(schema: T.StructType) -> T.StructType:

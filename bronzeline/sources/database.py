@@ -17,6 +17,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bronzeline.sources.tables import read_table
+
 DEFAULT_PARTITIONS = 20
 
 
@@ -79,7 +81,7 @@ class FolderSource:
     folder: str
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
+        return read_table(self.spark, self.folder, name)
 
     def query(self, sql: str, tables: Sequence[str] = ()) -> DataFrame:
         for t in tables:
