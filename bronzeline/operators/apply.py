@@ -3,7 +3,8 @@
 One function, ``apply_change_batch``, serves the one-shot batch apply and each
 streaming micro-batch.  Per table and batch it decodes the topic's records,
 conforms them to the bronze schema, keeps the winning change per key and
-writes exactly one new version of the table.  Version ``n + 1`` is always
+writes exactly one new version of the table, after the batch's quarantine and
+consumed-offsets tables, so a complete table version means a complete batch.  Version ``n + 1`` is always
 computed from the newest version at or below ``n``, and an already complete
 version is never rewritten, so replaying a batch after a failure has no
 further effect.  Invalid frames go to a quarantine table with their bytes.
@@ -128,16 +129,17 @@ def apply_change_batch(spark: SparkSession, lake: str, records: DataFrame, batch
             LakeTable(spark, lake, side_table(QUARANTINE_NAMESPACE, spec.target)).write_version(
                 quarantine_rows(decoded).withColumn("batch_id", F.lit(batch_id).cast("long")),
                 batch_id + 1)
-            # The winners feed three joins of the merge: compute them once.
-            latest = winning_changes(decoded, layouts[spec.topic], target, spec, sequence_kind)
-            latest = latest.persist(StorageLevel.MEMORY_AND_DISK)
-            merged = cdc.merge_latest(state, latest, spec.keys)
-            version = table.write_version(merged, batch_id + 1)
             consumed = (decoded.groupBy("topic", "partition")
                         .agg(F.max("offset").alias("max_offset"), F.count("*").alias("records"))
                         .withColumn("batch_id", F.lit(batch_id).cast("long")))
             LakeTable(spark, lake, side_table(OFFSETS_NAMESPACE, spec.target)).write_version(
                 consumed, batch_id + 1)
+            # The winners feed three joins of the merge: compute them once.
+            latest = winning_changes(decoded, layouts[spec.topic], target, spec, sequence_kind)
+            latest = latest.persist(StorageLevel.MEMORY_AND_DISK)
+            merged = cdc.merge_latest(state, latest, spec.keys)
+            # The table's version is written last: it marks the batch as applied.
+            version = table.write_version(merged, batch_id + 1)
         finally:
             if latest is not None:
                 latest.unpersist()
