@@ -165,10 +165,15 @@ def audit_stamp(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def change_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages of binary topics whose value cannot be decoded, with the first reason."""
+    """Messages of binary topics whose value cannot be decoded, with the first reason.
+
+    The rejected records, key and value bytes included, are written to a
+    quarantine table so they can be inspected or replayed.
+    """
     decoded = decode_binary_topics(spark, tables_dir)
-    return (rejects(decoded).dropDuplicates(["topic", "partition", "offset"])
-            .select("topic", "partition", "offset", "schema_id", "reason"))
+    quarantine = LakeTable(spark, new_run_dir(spark, "change_rejects"), "_quarantine.change_records")
+    quarantine.replace(rejects(decoded).dropDuplicates(["topic", "partition", "offset"]))
+    return quarantine.read().select("topic", "partition", "offset", "schema_id", "reason")
 
 
 def op_split(spark: SparkSession, tables_dir: str) -> DataFrame:
