@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bronzeline.operators import cdc
+from bronzeline.session import run_concurrently
 from bronzeline.sinks.lake import LakeTable
 from bronzeline.sources.changes import (BAD_MAGIC, SHORT_FRAME, UNDECODABLE, UNKNOWN_SCHEMA,
                                         TopicLayout, decode_topic)
@@ -103,46 +104,52 @@ def apply_change_batch(spark: SparkSession, lake: str, records: DataFrame, batch
     """
     if topic_counts is None:
         topic_counts = {r.topic: r["count"] for r in records.groupBy("topic").count().collect()}
-    results = []
-    for spec in specs:
-        n = int(topic_counts.get(spec.topic, 0))
-        table = LakeTable(spark, lake, spec.target)
-        if n == 0:
-            results.append(TableResult(spec.topic, spec.target, "skipped", 0))
-            continue
-        if not spec.keyed:
-            results.append(TableResult(
-                spec.topic, spec.target, "refused", n,
-                error=f"topic {spec.topic}: table {spec.source} has no primary key, "
-                      "so its changes cannot be applied by key"))
-            continue
-        if batch_id + 1 in table.versions():
-            results.append(TableResult(spec.topic, spec.target, "already_applied", n, batch_id + 1))
-            continue
-        base = table.latest_version(at_most=batch_id)
-        state = table.read(base)
-        target = source_schema(state.schema)
-        decoded = decode_topic(records, registry, layouts[spec.topic])
-        decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
-        latest = None
-        try:
-            LakeTable(spark, lake, side_table(QUARANTINE_NAMESPACE, spec.target)).write_version(
-                quarantine_rows(decoded).withColumn("batch_id", F.lit(batch_id).cast("long")),
-                batch_id + 1)
-            consumed = (decoded.groupBy("topic", "partition")
-                        .agg(F.max("offset").alias("max_offset"), F.count("*").alias("records"))
-                        .withColumn("batch_id", F.lit(batch_id).cast("long")))
-            LakeTable(spark, lake, side_table(OFFSETS_NAMESPACE, spec.target)).write_version(
-                consumed, batch_id + 1)
-            # The winners feed three joins of the merge: compute them once.
-            latest = winning_changes(decoded, layouts[spec.topic], target, spec, sequence_kind)
-            latest = latest.persist(StorageLevel.MEMORY_AND_DISK)
-            merged = cdc.merge_latest(state, latest, spec.keys)
-            # The table's version is written last: it marks the batch as applied.
-            version = table.write_version(merged, batch_id + 1)
-        finally:
-            if latest is not None:
-                latest.unpersist()
-            decoded.unpersist()
-        results.append(TableResult(spec.topic, spec.target, "applied", n, version))
-    return results
+
+    def apply_one(spec: TableSpec) -> TableResult:
+        return _apply_table(spark, lake, records, batch_id, spec, registry, layouts,
+                            sequence_kind, int(topic_counts.get(spec.topic, 0)))
+
+    # Tables are independent: their jobs run side by side from separate threads.
+    return run_concurrently([lambda spec=spec: apply_one(spec) for spec in specs])
+
+
+def _apply_table(spark: SparkSession, lake: str, records: DataFrame, batch_id: int, spec: TableSpec,
+                 registry: dict[int, str], layouts: dict[str, TopicLayout], sequence_kind: str,
+                 n: int) -> TableResult:
+    """Apply one table's share of a batch; see ``apply_change_batch``."""
+    table = LakeTable(spark, lake, spec.target)
+    if n == 0:
+        return TableResult(spec.topic, spec.target, "skipped", 0)
+    if not spec.keyed:
+        return TableResult(
+            spec.topic, spec.target, "refused", n,
+            error=f"topic {spec.topic}: table {spec.source} has no primary key, "
+                  "so its changes cannot be applied by key")
+    if batch_id + 1 in table.versions():
+        return TableResult(spec.topic, spec.target, "already_applied", n, batch_id + 1)
+    base = table.latest_version(at_most=batch_id)
+    state = table.read(base)
+    target = source_schema(state.schema)
+    decoded = decode_topic(records, registry, layouts[spec.topic])
+    decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
+    latest = None
+    try:
+        LakeTable(spark, lake, side_table(QUARANTINE_NAMESPACE, spec.target)).write_version(
+            quarantine_rows(decoded).withColumn("batch_id", F.lit(batch_id).cast("long")),
+            batch_id + 1)
+        consumed = (decoded.groupBy("topic", "partition")
+                    .agg(F.max("offset").alias("max_offset"), F.count("*").alias("records"))
+                    .withColumn("batch_id", F.lit(batch_id).cast("long")))
+        LakeTable(spark, lake, side_table(OFFSETS_NAMESPACE, spec.target)).write_version(
+            consumed, batch_id + 1)
+        # The winners feed three joins of the merge: compute them once.
+        latest = winning_changes(decoded, layouts[spec.topic], target, spec, sequence_kind)
+        latest = latest.persist(StorageLevel.MEMORY_AND_DISK)
+        merged = cdc.merge_latest(state, latest, spec.keys)
+        # The table's version is written last: it marks the batch as applied.
+        version = table.write_version(merged, batch_id + 1)
+    finally:
+        if latest is not None:
+            latest.unpersist()
+        decoded.unpersist()
+    return TableResult(spec.topic, spec.target, "applied", n, version)

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from bronzeline.operators import cdc
 from bronzeline.plans.store import LOAD_TIME, STORE_TABLES, TB_COMPOSITE_KEY, TB_LOWER, TB_NOKEY, load_time_col
-from bronzeline.session import new_run_dir
+from bronzeline.session import new_run_dir, run_concurrently
 from bronzeline.sinks.files import write_dated_layout
 from bronzeline.sinks.lake import LakeTable, create_namespace
 from bronzeline.sources.database import DEFAULT_PARTITIONS, FolderSource, range_scan
@@ -75,16 +75,16 @@ def snapshot_table(source, spec: TableSpec, lake: str, load_time: str = LOAD_TIM
 
 def snapshot_many(source, specs, lake: str, load_time: str = LOAD_TIME,
                   split_columns: dict[str, str] | None = None) -> list[SnapshotResult]:
-    """Load every listed table; a failure is reported and the others still load."""
-    out = []
-    for spec in specs:
+    """Load every listed table, side by side; a failure is reported and the others still load."""
+    def load(spec: TableSpec) -> SnapshotResult:
         try:
             n = snapshot_table(source, spec, lake, load_time, (split_columns or {}).get(spec.source))
-            out.append(SnapshotResult(spec.source, spec.target, "ok", n, None))
+            return SnapshotResult(spec.source, spec.target, "ok", n, None)
         except Exception as exc:  # one failing table must not stop the rest
             log.error("snapshot of %s failed: %s", spec.source, exc)
-            out.append(SnapshotResult(spec.source, spec.target, "failed", None, str(exc)))
-    return out
+            return SnapshotResult(spec.source, spec.target, "failed", None, str(exc))
+
+    return run_concurrently([lambda spec=spec: load(spec) for spec in specs])
 
 
 def bronze_snapshot_load(spark: SparkSession, tables_dir: str, load_time: str = LOAD_TIME,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bronzeline.operators import cdc
 from bronzeline.operators.apply import OFFSET_SEQ, snapshot_state
+from bronzeline.session import run_concurrently
 from bronzeline.sinks.lake import LakeTable
 from bronzeline.sources.tables import read_table
 from bronzeline.spec import TableSpec
@@ -40,7 +41,8 @@ def snapshot_bronze(spark: SparkSession, tables_dir: str, spec: TableSpec,
 def write_snapshot_states(spark: SparkSession, tables_dir: str, lake: str, specs,
                           load_time: str = LOAD_TIME, seq_type=OFFSET_SEQ) -> None:
     """Version 0 of each keyed bronze table, ready for change batches."""
-    for spec in specs:
-        if spec.keyed:
-            state = snapshot_state(snapshot_bronze(spark, tables_dir, spec, load_time), seq_type)
-            LakeTable(spark, lake, spec.target).write_version(state, 0)
+    def write(spec):
+        state = snapshot_state(snapshot_bronze(spark, tables_dir, spec, load_time), seq_type)
+        return LakeTable(spark, lake, spec.target).write_version(state, 0)
+
+    run_concurrently([lambda spec=spec: write(spec) for spec in specs if spec.keyed])

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+import threading
 import uuid
+import zipfile
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -69,6 +74,7 @@ def new_checkpoint_dir(spark: SparkSession, name: str) -> str:
 
 
 _SHIPPED: set[str] = set()
+_SHIP_LOCK = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -78,14 +84,15 @@ def ship_package(spark: SparkSession) -> None:
     there; it is zipped on the Spark driver and handed to ``addPyFile``, which
     distributes it to every executor.
     """
-    import os
-    import tempfile
-    import zipfile
+    app = spark.sparkContext.applicationId
+    with _SHIP_LOCK:
+        if app not in _SHIPPED:
+            _ship(spark)
+            _SHIPPED.add(app)
 
+
+def _ship(spark: SparkSession) -> None:
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
-        return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     fd, zip_path = tempfile.mkstemp(prefix="bronzeline-", suffix=".zip")
     os.close(fd)
@@ -104,4 +111,18 @@ def ship_package(spark: SparkSession) -> None:
             jvm.org.apache.hadoop.fs.Path(zip_path), dst)
         zip_path = shared
     sc.addPyFile(zip_path)
-    _SHIPPED.add(app)
+
+
+def run_concurrently(tasks, max_workers: int = 4) -> list:
+    """Run independent per-table jobs from several driver threads; results in task order.
+
+    Spark schedules jobs from concurrent threads side by side, so small tables
+    do not wait for large ones.  An exception in one task is re-raised after
+    all tasks have finished.
+    """
+    tasks = list(tasks)
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+    return [f.result() for f in futures]
