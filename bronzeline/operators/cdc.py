@@ -193,7 +193,8 @@ def merge_latest(state: DataFrame, latest: DataFrame, keys: Sequence[str],
                  .withColumn(DELETED, q("__op") == "d")
                  .select(*[q(c) for c in state.columns]))
     kept = state.join(winners.select(*[q(k) for k in key_cols]), key_cols, "left_anti")
-    merged = kept.unionByName(new_state)
+    # Joins on key lists put the keys first; keep the table's own column order.
+    merged = kept.unionByName(new_state).select(*[q(c) for c in state.columns])
     if not keep_markers:
         merged = merged.filter(~F.col(DELETED))
     return merged
