@@ -185,3 +185,9 @@ def test_separator_inside_key_values_does_not_merge_keys(spark):
 def test_bronze_names_accept_two_and_three_parts(name, bronze):
     assert bronze_name(name) == bronze
 
+
+
+def test_merge_keeps_the_table_column_order(spark):
+    a = {"id": 1, "code": "a", "qty": 1}
+    merged = apply(spark, [message(0, "c", (1, "a"), after=a)], snapshot=[(1, "x", 2, None)])
+    assert cdc.public(merged).columns == ["id", "code", "qty", "day", "last_applied_date", "id_iceberg"]
