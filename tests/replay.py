@@ -129,3 +129,62 @@ def replay_lower(tables_dir, load_time: dt.datetime, order="offset"):
         if isinstance(row.get("time1"), dt.datetime):
             row["time1"] = micros(row["time1"].replace(tzinfo=UTC))
     return state
+
+
+def conform_image(image: dict, target: dict) -> dict:
+    """An image decoded onto ``target`` (column name to Spark type name), case kept."""
+    out = {}
+    for name, kind in target.items():
+        v = image.get(name)
+        if v is None:
+            out[name] = None
+        elif kind == "date":
+            out[name] = dt.date(1970, 1, 1) + dt.timedelta(days=v)
+        elif name.lower() == "time1":
+            out[name] = v
+        elif name.lower() == "datetime1":
+            out[name] = micros(EPOCH + dt.timedelta(milliseconds=v) - SEOUL_OFFSET)
+        elif name.lower() == "create_datetime":
+            out[name] = micros(EPOCH + dt.timedelta(microseconds=v) - SEOUL_OFFSET)
+        elif name.lower() == "update_timestamp":
+            out[name] = micros(dt.datetime.fromisoformat(v.replace("Z", "+00:00")))
+        elif isinstance(v, Decimal):
+            out[name] = v.quantize(Decimal("0.00000001"))
+        else:
+            out[name] = v
+    return out
+
+
+def replay_composite(tables_dir, load_time: dt.datetime, upserts=True, deletes=True):
+    """Bronze TB_COMPOSITE_KEY after applying the chosen kinds of winning change."""
+    keys = ("id", "DATE1", "integer1", "char36")
+    table = pq.read_table(f"{tables_dir}/tb_composite_key.parquet")
+    target = {f.name: ("date" if str(f.type) == "date32[day]" else str(f.type)) for f in table.schema}
+    state = {}
+    for r in table.to_pylist():
+        row = {k: (micros(v.replace(tzinfo=UTC) if v.tzinfo is None else v)
+                   if isinstance(v, dt.datetime) else v) for k, v in r.items()}
+        row["last_applied_date"] = micros(load_time)
+        state[tuple(row[k] for k in keys)] = row
+    latest = {}
+    for m in decode_messages(tables_dir, "local.store.TB_COMPOSITE_KEY"):
+        src = m["key"] or m["image"] or {}
+        key = (src.get("id"), dt.date(1970, 1, 1) + dt.timedelta(days=src["DATE1"]),
+               src.get("integer1"), src.get("char36"))
+        if key not in latest or m["offset"] > latest[key]["offset"]:
+            latest[key] = m
+    for key, m in latest.items():
+        if m["op"] == "d":
+            if deletes:
+                state.pop(key, None)
+        elif m["op"] is not None and upserts:
+            row = conform_image(m["image"] or {}, target)
+            row.update(dict(zip(keys, key)))
+            row["last_applied_date"] = m["ts_ms"] * 1000
+            state[key] = row
+    for key, row in state.items():
+        text = "|".join([str(key[0]), key[1].isoformat(), str(key[2]), key[3]])
+        row["id_iceberg"] = hashlib.md5(text.encode()).hexdigest()
+        if isinstance(row.get("decimal1"), Decimal):
+            row["decimal1"] = row["decimal1"].quantize(Decimal("0.00000001"))
+    return state

@@ -70,3 +70,22 @@ def test_latest_per_key_matches_replay(spark, small_dir):
 def replay_dir(scale):
     from tests.conftest import data_dir
     return data_dir(scale)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("job, upserts, deletes", [(cdc_jobs.cdc_upsert, True, False),
+                                                   (cdc_jobs.cdc_delete, False, True)])
+def test_composite_merges_equal_replay(spark, scale, job, upserts, deletes):
+    small_dir = replay_dir(scale)
+    df = job(spark, small_dir)
+    cols = [F.unix_micros(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.TimestampType)
+            else F.col(f.name) for f in df.schema.fields]
+    got = {(r["id"], r["DATE1"], r["integer1"], r["char36"]): r.asDict() for r in df.select(*cols).collect()}
+    want = replay.replay_composite(small_dir, LOAD_TIME, upserts, deletes)
+    assert set(got) == set(want)
+    for key, row in want.items():
+        for k, v in row.items():
+            if k == "float1":
+                assert same_float(got[key][k], v), (key, k)
+            else:
+                assert got[key][k] == v, (key, k, got[key][k], v)
