@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bronzeline.functions import temporal
 from bronzeline.functions.keys import surrogate_key
@@ -25,6 +26,7 @@ from bronzeline.session import new_run_dir
 from bronzeline.sinks.lake import LakeTable
 from bronzeline.sources import changes as ch
 from bronzeline.sources.json_changes import decode_json_topic
+from bronzeline.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -32,8 +34,8 @@ def _records(spark, tables_dir):
     return ch.read_change_records(spark, tables_dir)
 
 
-def _decoded(spark, tables_dir, topic, keep_bytes=False):
-    return ch.decoded_changes(spark, tables_dir, topic, keep_bytes)
+def _decoded(spark, tables_dir, topic):
+    return ch.decoded_changes(spark, tables_dir, topic)
 
 
 def decode_binary_topics(spark: SparkSession, tables_dir: str, prefix: str = "local.") -> DataFrame:
@@ -191,22 +193,18 @@ def json_decode(spark: SparkSession, tables_dir: str, topic: str = "json.store.t
                 zone: str = temporal.DEFAULT_SOURCE_ZONE) -> DataFrame:
     """Changes written as JSON with an embedded schema, decoded onto tb_nokey's columns."""
     recs = ch.distinct_records(_records(spark, tables_dir).filter(F.col("topic") == topic))
-    target = read_table_schema(spark, tables_dir, "tb_nokey")
+    target = read_table(spark, tables_dir, "tb_nokey").schema
     rows = decode_json_topic(recs.filter(F.col("value").isNotNull()), target, zone)
     return rows.select("partition", "offset", "op", "ts_ms", *target.fieldNames())
 
 
-def read_table_schema(spark, tables_dir, name):
-    return ch.read_table(spark, tables_dir, name).schema
-
-
 # ---------------------------------------------------------------- latest change and merges
 
 def latest_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The highest-offset valid change per tb_lower id."""
     decoded, layout = _decoded(spark, tables_dir, TB_LOWER.topic)
     target = source_rows(spark, tables_dir, TB_LOWER).schema
-    key_only = ch.T.StructType([target["id"]])
+    key_only = T.StructType([target["id"]])
     rows = cdc.conform(decoded, layout, key_only, TB_LOWER.keys, TB_LOWER.zone)
     latest = cdc.latest_per_key(rows, TB_LOWER.keys)
     return latest.select("id", F.col("__partition").alias("partition"),
