@@ -36,6 +36,8 @@ def test_temporal_examples(spark):
     assert row.ms == "2025-09-24 02:17:49"
     assert row.us == "2025-09-24 02:17:49.557813"
     assert row.z == "2025-09-24 02:17:49.557813"
+    # Event time is milliseconds since 1970, kept to the millisecond.
+    assert row.e.replace(tzinfo=None) == dt.datetime(2026, 3, 8, 11, 37, 24, 147000)
 
 
 def test_bytes_to_int_law(spark):
@@ -236,3 +238,11 @@ def test_apply_quarantines_rejected_bytes(spark, d, tmp_path):
     want = {(p, o): (reason,) + raw[(p, o)] for (t, p, o), (_, reason) in reasons(d).items()
             if t == TB_LOWER.topic}
     assert got == want
+
+
+def test_keyless_topic_is_refused_without_stopping_the_others(spark, small_dir, tmp_path):
+    results = {r.topic: r for r in cdc_jobs.run_batch_apply(spark, small_dir, str(tmp_path / "lake"))}
+    assert results["json.store.tb_nokey"].status == "refused"
+    assert "json.store.tb_nokey" in results["json.store.tb_nokey"].error
+    assert results["local.store.tb_lower"].status == "applied"
+    assert results["local.store.TB_COMPOSITE_KEY"].status == "applied"
