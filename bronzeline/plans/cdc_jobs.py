@@ -290,6 +290,47 @@ def bronze_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, audits)
 
 
+def version_fields(registry: dict[int, str], subjects, topic: str) -> list[tuple[int, int, list[str]]]:
+    """(schema id, version, row-image field names) of each registered value version of ``topic``."""
+    out = []
+    for sid, subject, version in sorted(subjects, key=lambda s: s[2]):
+        if subject == f"{topic}-value":
+            layout = ch.topic_layout({sid: registry[sid]}, [(sid, subject, version)], topic)
+            out.append((sid, version, layout.image.fieldNames()))
+    return out
+
+
+def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic and value schema id: messages written with it, and the row-image fields it
+    adds or drops against the previous version and those the lake table lacks.
+
+    The field lists come from the registry (small); the message counts from the log.
+    """
+    registry, subjects = ch.load_registry_entries(read_table(spark, tables_dir, "schema_registry"))
+    rows = []
+    for spec in STORE_TABLES:
+        if not spec.keyed:
+            continue
+        lake_cols = set(source_rows(spark, tables_dir, spec).columns)
+        previous: list[str] | None = None
+        for sid, version, fields in version_fields(registry, subjects, spec.topic):
+            added = [f for f in fields if previous is not None and f not in previous]
+            dropped = [f for f in (previous or []) if f not in fields]
+            rows.append((spec.topic, sid, version, added, dropped, [f for f in fields if f not in lake_cols]))
+            previous = fields
+    versions = spark.createDataFrame(rows, "topic string, schema_id bigint, version int, "
+                                           "fields_added array<string>, fields_dropped array<string>, "
+                                           "not_in_lake array<string>")
+    counts = (ch.distinct_records(ch.binary_topics(_records(spark, tables_dir)))
+              .filter(F.col("value").isNotNull())
+              .groupBy("topic", ch.frame_schema_id(F.col("value")).alias("schema_id"))
+              .agg(F.count("*").alias("records")))
+    # The version table has one row per registered schema: a bounded broadcast.
+    return (counts.join(F.broadcast(versions), ["topic", "schema_id"], "left")
+            .select("topic", "schema_id", "version", "records", "fields_added", "fields_dropped",
+                    "not_in_lake"))
+
+
 def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected frames per topic, reason and UTC broker day, to watch producer health."""
     decoded = decode_binary_topics(spark, tables_dir)

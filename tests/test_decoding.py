@@ -246,3 +246,25 @@ def test_keyless_topic_is_refused_without_stopping_the_others(spark, small_dir,
     assert "json.store.tb_nokey" in results["json.store.tb_nokey"].error
     assert results["local.store.tb_lower"].status == "applied"
     assert results["local.store.TB_COMPOSITE_KEY"].status == "applied"
+
+
+def test_schema_drift(spark, mid_dir):
+    rows = {(r.topic, r.schema_id): r for r in cdc_jobs.schema_drift(spark, mid_dir).collect()}
+    lower = {sid: r for (t, sid), r in rows.items() if t == "local.store.tb_lower"}
+    reg = replay.registry(mid_dir)
+    names = {}
+    for sid in (3, 8, 12):
+        env = json.loads(reg[sid])
+        before = next(f for f in env["fields"] if f["name"] == "before")
+        names[sid] = [f["name"] for f in before["type"][1]["fields"]]
+    assert lower[3].fields_added == [] and lower[8].fields_added == [n for n in names[8] if n not in names[3]]
+    assert lower[12].fields_added == ["memo"] and lower[12].not_in_lake == ["memo"]
+    counts = {}
+    seen = set()
+    for r in pq.read_table(f"{mid_dir}/change_records.parquet").to_pylist():
+        k = (r["topic"], r["partition"], r["offset"])
+        if r["topic"].startswith("local.") and r["value"] is not None and len(r["value"]) >= 5 and k not in seen:
+            seen.add(k)
+            key = (r["topic"], int.from_bytes(r["value"][1:5], "big"))
+            counts[key] = counts.get(key, 0) + 1
+    assert {k: r.records for k, r in rows.items()} == counts
