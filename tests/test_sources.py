@@ -25,3 +25,10 @@ def test_ranges_cover_every_row_once(values, partitions):
         for (i,) in con.execute(f"SELECT i FROM t WHERE {p}").fetchall():
             hits[i] = hits.get(i, 0) + 1
     assert hits == {i: 1 for i in range(len(values))}
+
+
+def test_command_line_runs_a_job(spark, small_dir, tmp_path):
+    from bronzeline.__main__ import main
+    out = str(tmp_path / "out")
+    main(["catalog_jobs.table_profile", small_dir, out])
+    assert {r.table_name for r in spark.read.parquet(out).collect()} == {"tb_lower", "TB_COMPOSITE_KEY", "tb_nokey"}
