@@ -194,30 +194,25 @@ def _frame_id(b):
 
 
 class _StructBuilder:
-    """Collects row images field by field and builds one Arrow struct column."""
+    """Collects row images and builds one Arrow struct column, field by field."""
 
     def __init__(self, arrow_type: pa.StructType):
         self.type = arrow_type
-        self.names = [arrow_type.field(i).name for i in range(arrow_type.num_fields)]
-        self.columns = [[] for _ in self.names]
-        self.valid = []
+        self.records: list = []
 
     def add(self, record):
-        if record is None:
-            self.valid.append(False)
-            for c in self.columns:
-                c.append(None)
-            return
-        self.valid.append(True)
-        get = record.get
-        for name, c in zip(self.names, self.columns):
-            c.append(get(name))
+        self.records.append(record)
 
     def finish(self) -> pa.Array:
-        arrays = [pa.array(c, type=self.type.field(i).type) for i, c in enumerate(self.columns)]
-        mask = pa.array([not v for v in self.valid], type=pa.bool_())
-        if not arrays:
-            return pa.nulls(len(self.valid), type=self.type)
+        recs = self.records
+        if self.type.num_fields == 0:
+            return pa.nulls(len(recs), type=self.type)
+        arrays = []
+        for i in range(self.type.num_fields):
+            name = self.type.field(i).name
+            arrays.append(pa.array([None if r is None else r.get(name) for r in recs],
+                                   type=self.type.field(i).type))
+        mask = pa.array([r is None for r in recs], type=pa.bool_())
         return pa.StructArray.from_arrays(arrays, fields=list(self.type), mask=mask)
 
 
