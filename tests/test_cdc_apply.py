@@ -42,7 +42,7 @@ def assert_same_tables(got, want):
                 assert g[k] == v, (ident, k, g[k], v)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1", "odd"])
 def test_batch_apply_equals_replay(spark, scale):
     d = replay_dir(scale)
     got = spark_rows(cdc_jobs.cdc_batch_apply(spark, d))
