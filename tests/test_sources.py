@@ -32,3 +32,23 @@ def test_command_line_runs_a_job(spark, small_dir, tmp_path):
     out = str(tmp_path / "out")
     main(["catalog_jobs.table_profile", small_dir, out])
     assert {r.table_name for r in spark.read.parquet(out).collect()} == {"tb_lower", "TB_COMPOSITE_KEY", "tb_nokey"}
+
+
+def test_table_specs_from_the_catalog(spark, mid_dir):
+    from bronzeline.operators import catalog as cat
+    from bronzeline.sources.tables import read_table
+    cc = read_table(spark, mid_dir, "column_catalog")
+    pk = cat.primary_key_lists(cc, read_table(spark, mid_dir, "table_constraints"),
+                               read_table(spark, mid_dir, "key_column_usage"))
+    tables = cc.selectExpr("TABLE_CATALOG AS table_catalog", "TABLE_SCHEMA AS table_schema",
+                           "TABLE_NAME AS table_name")
+    specs = cat.table_specs(pk, tables, "local")
+    keys = {(r.table_catalog, r.table_schema, r.table_name): tuple(r.key_columns) for r in pk.collect()}
+    assert len(specs) == tables.distinct().count()
+    keyed = [s for s in specs if s.keyed]
+    assert len(keyed) == len(keys)
+    for s in specs:
+        parts = s.source.split(".")
+        ident = ("def", parts[0], parts[1]) if len(parts) == 2 else tuple(parts)
+        assert s.keys == keys.get(ident, ())
+        assert s.target == f"{parts[-2].lower()}_bronze.{parts[-1].lower()}"
