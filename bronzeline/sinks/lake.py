@@ -121,10 +121,16 @@ class LakeTable:
             out.close()
 
     def properties(self) -> dict:
+        """Recorded table properties (read directly: Spark's listing skips ``_`` files)."""
         path = f"{self.path}/{PROPERTIES_FILE}"
-        if not _exists(self.spark, path):
+        fs, jpath, jvm = _fs(self.spark, path)
+        if not fs.exists(jpath):
             return {}
-        text = self.spark.read.text(path, wholetext=True).first()[0]
+        stream = fs.open(jpath)
+        try:
+            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
         return json.loads(text)
 
 

@@ -52,3 +52,36 @@ def test_table_specs_from_the_catalog(spark, mid_dir):
         ident = ("def", parts[0], parts[1]) if len(parts) == 2 else tuple(parts)
         assert s.keys == keys.get(ident, ())
         assert s.target == f"{parts[-2].lower()}_bronze.{parts[-1].lower()}"
+
+
+def test_dated_file_scan_reads_every_row_once(spark, small_dir):
+    from collections import Counter
+
+    import pyarrow.parquet as pq
+
+    from bronzeline.plans import snapshot_jobs
+    rows = snapshot_jobs.dated_file_scan(spark, small_dir).collect()
+    assert all(r.files >= 1 for r in rows)
+    for table, ts in (("metric_lines", "ts"), ("yarn_responses", "fetched_at")):
+        days = Counter()
+        for r in pq.read_table(f"{small_dir}/{table}.parquet").to_pylist():
+            t = r[ts]
+            d = (t.astimezone(__import__("datetime").timezone.utc) if t.tzinfo else t).date()
+            days[(d.year, d.month, d.day)] += 1
+        got = {(r.year, r.month, r.day): r.rows for r in rows if r.table_name == table}
+        assert got == dict(days)
+
+
+def test_keyed_snapshot_records_table_properties(spark, small_dir, tmp_path):
+    from bronzeline.plans.snapshot_jobs import KEYED_PROPERTIES, snapshot_table
+    from bronzeline.plans.store import TB_COMPOSITE_KEY
+    from bronzeline.sinks.lake import LakeTable
+    from bronzeline.sources.database import FolderSource
+    lake = str(tmp_path / "lake")
+    n = snapshot_table(FolderSource(spark, small_dir), TB_COMPOSITE_KEY, lake)
+    table = LakeTable(spark, lake, TB_COMPOSITE_KEY.target)
+    assert table.properties() == KEYED_PROPERTIES
+    assert table.read().count() == n
+    # A second load replaces the table in one step: a new complete version.
+    snapshot_table(FolderSource(spark, small_dir), TB_COMPOSITE_KEY, lake)
+    assert table.versions() == [0, 1] and table.read().count() == n
