@@ -24,6 +24,7 @@ def replay(snapshot, seq):
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(seq=changes, cuts=st.lists(st.integers(0, 12), max_size=2), order=st.randoms())
 def test_batches_and_arrival_order_do_not_matter(spark, seq, cuts, order):
+    # Snapshot rows and change messages made up for the test.
     snapshot = [(1, "k", 100, None), (2, "k", 200, None)]
     msgs = [message(i, op, (key, "k"), before={"id": key, "code": "k"} if op == "d" else None,
                     after=None if op == "d" else {"id": key, "code": "k", "qty": qty})

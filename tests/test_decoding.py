@@ -48,6 +48,7 @@ def test_bytes_to_int_law(spark):
 
 
 def test_surrogate_key_is_the_same_from_both_paths(spark):
+    # Key rows made up for the test.
     typed = spark.createDataFrame([(7, dt.date(2021, 1, 14), 5, "a|b")],
                                   "id bigint, DATE1 date, integer1 int, char36 string")
     encoded = spark.createDataFrame([(7, 18641, 5, "a|b")], "id bigint, DATE1 int, integer1 int, char36 string")
