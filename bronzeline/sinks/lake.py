@@ -1,12 +1,13 @@
 """Lake tables as versioned Parquet folders.
 
 Without a table format on the class path, a table ``db.table`` under a lake
-root is the folder ``<root>/<db>/<table>`` holding one sub-folder per version,
-``v=<n>``.  A version is complete once Spark's job commit has written its
-``_SUCCESS`` marker; readers take the newest complete version, so a replace is
-a single step for them and a half-written version is never seen.  Writing a
-version that is already complete is skipped, which makes replays idempotent.
-Appends add files to the newest version.
+root is the folder ``<root>/<db>/<table>`` holding one sub-folder per write
+attempt of a version, ``v=<n>.<attempt>``.  A version is complete once Spark's
+job commit has written its ``_SUCCESS`` marker; readers take the newest
+complete version, so a replace is a single step for them and a half-written
+attempt is never seen (and never removed).  Writing a version that is already
+complete is skipped, which makes replays idempotent.  Appends add files to the
+newest version.
 
 Folder listing goes through Hadoop's FileSystem API, so the same code works on
 HDFS or object storage.  This is a thin naming convention, not a storage
@@ -17,6 +18,7 @@ table format (the table properties are recorded for one).
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -49,22 +51,24 @@ class LakeTable:
         self.path = f"{self.root}/{parts[0]}/{parts[1]}"
 
     # -- versions
-    def version_path(self, version: int) -> str:
-        return f"{self.path}/{VERSION_PREFIX}{version:010d}"
-
-    def versions(self) -> list[int]:
-        """Complete versions, oldest first."""
+    def _complete(self) -> dict[int, str]:
+        """Path of the committed attempt of each complete version."""
         if not _exists(self.spark, self.path):
-            return []
+            return {}
         fs, jpath, jvm = _fs(self.spark, self.path)
-        found = []
-        for status in fs.listStatus(jpath):
+        found: dict[int, str] = {}
+        for status in sorted(fs.listStatus(jpath), key=lambda st: st.getPath().getName()):
             name = status.getPath().getName()
             if status.isDirectory() and name.startswith(VERSION_PREFIX):
                 marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
                 if fs.exists(marker):
-                    found.append(int(name[len(VERSION_PREFIX):]))
-        return sorted(found)
+                    version = int(name[len(VERSION_PREFIX):].split(".")[0])
+                    found.setdefault(version, status.getPath().toString())
+        return found
+
+    def versions(self) -> list[int]:
+        """Complete versions, oldest first."""
+        return sorted(self._complete())
 
     def latest_version(self, at_most: int | None = None) -> int | None:
         vs = [v for v in self.versions() if at_most is None or v <= at_most]
@@ -74,10 +78,11 @@ class LakeTable:
         return self.latest_version() is not None
 
     def read(self, version: int | None = None) -> DataFrame:
-        v = self.latest_version() if version is None else version
-        if v is None:
-            raise FileNotFoundError(f"table {self.name} has no complete version under {self.path}")
-        return self.spark.read.parquet(self.version_path(v))
+        complete = self._complete()
+        v = max(complete) if version is None and complete else version
+        if v is None or v not in complete:
+            raise FileNotFoundError(f"table {self.name} has no complete version {v} under {self.path}")
+        return self.spark.read.parquet(complete[v])
 
     def schema(self) -> T.StructType:
         return self.read().schema
@@ -85,13 +90,18 @@ class LakeTable:
     # -- writes
     def write_version(self, df: DataFrame, version: int | None = None,
                       properties: dict | None = None) -> int:
-        """Write ``df`` as a new complete version; an existing complete one is kept."""
+        """Write ``df`` as a new complete version; an existing complete one is kept.
+
+        Each write goes to a fresh attempt folder, so an attempt left half
+        written by a failed run is never overwritten or removed, only ignored.
+        """
         if version is None:
             latest = self.latest_version()
             version = 0 if latest is None else latest + 1
         if version in self.versions():
             return version
-        df.write.mode("overwrite").parquet(self.version_path(version))
+        attempt = f"{self.path}/{VERSION_PREFIX}{version:010d}.{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(attempt)
         if properties:
             self.set_properties(properties)
         return version
@@ -110,7 +120,7 @@ class LakeTable:
         """Append rows to the newest version, cast to its column types by name."""
         target = self.schema()
         cols = [df[f"`{f.name}`"].cast(f.dataType).alias(f.name) for f in target.fields]
-        df.select(*cols).write.mode("append").parquet(self.version_path(self.latest_version()))
+        df.select(*cols).write.mode("append").parquet(self._complete()[self.latest_version()])
 
     def set_properties(self, properties: dict) -> None:
         fs, _, jvm = _fs(self.spark, self.path)
