@@ -85,3 +85,24 @@ def test_keyed_snapshot_records_table_properties(spark, small_dir, tmp_path):
     # A second load replaces the table in one step: a new complete version.
     snapshot_table(FolderSource(spark, small_dir), TB_COMPOSITE_KEY, lake)
     assert table.versions() == [0, 1] and table.read().count() == n
+
+
+def test_half_written_versions_are_ignored_and_kept(spark, tmp_path):
+    import os
+
+    from bronzeline.sinks.lake import LakeTable
+    table = LakeTable(spark, str(tmp_path / "lake"), "db.t")
+    df = spark.createDataFrame([(1, "a")], "id bigint, v string")
+    assert table.write_version(df, 0) == 0
+    # An attempt left by a failed run: data files but no commit marker (made up for the test).
+    broken = tmp_path / "lake" / "db" / "t" / "v=0000000001.deadbeef0000"
+    broken.mkdir()
+    (broken / "part-00000.parquet").write_bytes(b"not parquet")
+    assert table.versions() == [0]
+    assert table.write_version(spark.createDataFrame([(2, "b")], df.schema), 1) == 1
+    assert table.versions() == [0, 1]
+    assert [r.id for r in table.read().collect()] == [2]
+    assert os.path.exists(broken / "part-00000.parquet")
+    # Writing a version that is complete changes nothing.
+    assert table.write_version(spark.createDataFrame([(3, "c")], df.schema), 1) == 1
+    assert [r.id for r in table.read(1).collect()] == [2]
