@@ -30,7 +30,7 @@ _BREAKS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 class NeighbourRule:
     examples: int = 12_000  # labelled texts learned from, at most; chosen by a hash of their id
     terms: int = 512  # strongest terms kept
-    least_texts: int = 3  # toxic examples that a term must occur in
+    least_excess: float = 5.5  # toxic examples with a term beyond those expected, in standard deviations
     least_share: float = 0.5  # toxic share of the examples with a term
     prefixes: tuple[int, ...] = (4, 5, 6)  # bytes
     neighbours: int = 25
@@ -142,7 +142,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, rule: NeighbourRule = Nei
     examples = saved(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic"), "examples")
     n_toxic, n = examples.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first()
     terms = examples.mapInArrow(_counted(rule), "term bigint, toxic bigint, other bigint").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-    strong = (terms.where((F.col("toxic") >= rule.least_texts) & (F.col("toxic") >= rule.least_share * (F.col("toxic") + F.col("other"))))
+    expected = (F.col("toxic") + F.col("other")) * (n_toxic / max(n, 1))
+    strong = (terms.where((F.col("toxic") >= expected + rule.least_excess * F.sqrt(expected))
+                          & (F.col("toxic") >= rule.least_share * (F.col("toxic") + F.col("other"))))
               .orderBy(F.desc(F.col("toxic") * F.col("toxic") / (F.col("toxic") + F.col("other"))), "term").limit(rule.terms).collect())
     rows = sorted((int(np.int64(t).view(_U)), a + b) for t, a, b in strong)
     vocabulary = np.array([r[0] for r in rows], _U)
