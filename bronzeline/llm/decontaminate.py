@@ -20,12 +20,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bronzeline.llm.bit_filter import bit_filter
 from bronzeline.llm.minhash_dedup import distinct_shingles
 from bronzeline.llm.word_hashes import mix, seeded, sequences, words_of
 from bronzeline.session import ship_package
 
 _U = np.uint64
-_FILTER_LOG2 = 24  # bits of the filter, whatever the number of items
 _LEAST = 4  # log2 of the shingles in the smallest partition; items below are found by any shingle
 
 #: ASCII bytes that are neither letters nor digits stand between words, so case and punctuation don't matter.
@@ -46,7 +46,8 @@ def _shingles(column: pa.Array, rule: ContainmentRule):
 
 def _sized(values: np.ndarray, hash_no, level: int) -> np.ndarray:
     """Keys that hold the minimum, the hash that it comes from and the size partition."""
-    return mix(values + _U(level) * _U(0x9E3779B97F4A7C15) + np.asarray(hash_no, _U) * _U(0xC2B2AE3D27D4EB4F))
+    level_mark = _U(level * 0x9E3779B97F4A7C15 & (2**64 - 1))
+    return mix(values + level_mark + np.atleast_1d(np.asarray(hash_no, _U)) * _U(0xC2B2AE3D27D4EB4F))
 
 
 def _item_keys(rule: ContainmentRule):
@@ -71,30 +72,6 @@ def _item_keys(rule: ContainmentRule):
     return run
 
 
-def _bits(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The two filter bits of each key."""
-    return (keys >> _U(64 - _FILTER_LOG2)).astype(np.int64), (keys & _U((1 << _FILTER_LOG2) - 1)).astype(np.int64)
-
-
-def _filter(keys: DataFrame) -> np.ndarray:
-    """Which filter bits the items' keys set; at most 2**24 rows reach the driver, as packed blocks."""
-    def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = np.unique(np.concatenate(_bits(batch.column(0).to_numpy().view(_U))))
-            yield pa.RecordBatch.from_arrays([pa.array(at >> 16), pa.array(at & 0xFFFF)], names=["block", "bit"])
-
-    def pack(table: pa.Table) -> pa.Table:
-        bits = np.zeros(1 << 16, bool)
-        bits[table.column("bit").to_numpy()] = True
-        return pa.table({"block": table.column("block")[:1], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
-
-    out = np.zeros((1 << (_FILTER_LOG2 - 16), 1 << 16), bool)
-    rows = keys.mapInArrow(positions, "block bigint, bit bigint").distinct().groupBy("block").applyInArrow(pack, "block bigint, bits binary")
-    for block, bits in rows.toLocalIterator():
-        out[block] = np.unpackbits(np.frombuffer(bits, np.uint8)).astype(bool)
-    return out.ravel()
-
-
 def _halved(minima: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Minima of pairs of neighbouring blocks within each text."""
     counts = (np.diff(at) + 1) // 2
@@ -107,13 +84,7 @@ def _segments(rule: ContainmentRule, levels: list[int], known):
     """Segments that share a key with an item, with those keys and their shingles."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factors = seeded(3, rule.hashes) | _U(1)
-        bits = known.value
-
-        def hits(keys: np.ndarray) -> np.ndarray:
-            first, second = _bits(keys)
-            out = bits[first]
-            out[out] = bits[second[out]]
-            return out
+        hits = known.value.may_hold
 
         for batch in batches:
             for words, hashes, at in _shingles(batch.column(1), rule):
@@ -167,7 +138,7 @@ def contained_items(docs: DataFrame, items: DataFrame, rule: ContainmentRule = C
     known = known.where("item_id is not null")
     keyed = known.select("item_id", "item_shingles", F.explode("keys").alias("key"))
     levels = sorted(row[0] for row in known.select("level").distinct().collect())
-    bits = spark.sparkContext.broadcast(_filter(keyed.select("key")))
+    bits = spark.sparkContext.broadcast(bit_filter(keyed.select("key")))
     found = docs.select("doc_id", "text").mapInArrow(
         _segments(rule, levels, bits), "doc_id bigint, shingles array<bigint>, keys array<bigint>")
     shared = F.size(F.array_intersect("item_shingles", "shingles")) / F.size("item_shingles")

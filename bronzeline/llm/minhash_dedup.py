@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bronzeline.llm.bit_filter import bit_filter
 from bronzeline.llm.components import connected_components
 from bronzeline.llm.tables import saved
 from bronzeline.llm.word_hashes import mix, sequences, words_of
@@ -37,10 +38,10 @@ class NearCopyRule:
 
     words: int = 5  # words in a shingle
     similarity: float = 0.8  # least Jaccard similarity of the shingle sets
-    bands: int = 16
-    rows: int = 4  # coordinates in a band; a pair at 0.8 shares no band once in 4,000 cases
+    bands: int = 24
+    rows: int = 4  # coordinates in a band; a pair at 0.8 shares no band once in 300,000 cases
     window: int = 256  # earlier members of a sorted band that a document is compared with
-    best: int = 4  # of those, how many of the most alike are checked exactly
+    best: int = 8  # of those, how many of the most alike are checked exactly
 
     @property
     def size(self) -> int:
@@ -181,9 +182,11 @@ def _candidates(rule: NearCopyRule):
     return run
 
 
-def _shingle_sets(rule: NearCopyRule):
+def _shingle_sets(rule: NearCopyRule, named):
+    """The shingle sets of the documents that ``named`` lets pass."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(named.value.may_hold(batch.column(0).to_numpy())))
             for words in words_of(batch.column(1)):
                 shingles, at = distinct_shingles(*sequences(words, rule.words))
                 sets = pa.Array.from_buffers(pa.large_binary(), len(at) - 1,
@@ -228,8 +231,9 @@ def near_copy_classes(docs: DataFrame, rule: NearCopyRule = NearCopyRule()) -> D
     ranged = banded.repartitionByRange("band", "signature").sortWithinPartitions("band", "signature", "doc_id")
     pairs = ranged.mapInArrow(_candidates(rule), "a bigint, b bigint").where("a <> b")
     pairs = saved(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "candidates")
-    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = saved(texts.join(named, "doc_id").mapInArrow(_shingle_sets(rule), "doc_id bigint, shingles binary").dropDuplicates(["doc_id"]), "shingles")
+    # Texts stay where they are: a filter of fixed size tells whose shingles are needed.
+    named = docs.sparkSession.sparkContext.broadcast(bit_filter(pairs.select(F.explode(F.array("a", "b")))))
+    sets = saved(texts.mapInArrow(_shingle_sets(rule, named), "doc_id bigint, shingles binary"), "shingles")
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b").select("a", "b", "x", "y"))
     links = both.mapInArrow(_verify(rule), "a bigint, b bigint")
