@@ -25,7 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each class of near-copies."""
     copies = minhash_dedup.near_copy_classes(docs).where("not kept").select("doc_id")
-    return docs.join(saved(copies, "near-copies"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(saved(copies, "near-copies").hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -41,13 +41,13 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no test item."""
     leaks = decontaminate.contained_items(docs, read_table(spark, tables_dir, "benchmark")).select("doc_id")
-    return docs.join(saved(leaks.distinct(), "leaks"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(saved(leaks.distinct(), "leaks").hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that the mix takes, each once, with the number of times it is taken."""
     mix = mixture.mix_sources(docs).where("taken > 0").select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("repeats"))
-    return docs.join(saved(mix, "mix"), "doc_id")
+    return docs.join(saved(mix, "mix").hint("shuffle_hash"), "doc_id")
 
 
 STAGES = [
