@@ -116,8 +116,10 @@ def _binary_rows(matrix: np.ndarray) -> pa.Array:
 
 def text_digests(words, seed: int = 77) -> np.ndarray:
     """Hash of each text's whole word sequence."""
-    total = np.concatenate([[0], np.cumsum(mix(words.hashes + _U(seed)) * (2 * (np.arange(len(words.hashes), dtype=_U) - np.repeat(words.offsets[:-1], words.counts).astype(_U)) + _U(0x5851F42D4C957F2D)), dtype=_U)]).astype(_U)
-    return mix((total[words.offsets[1:]] - total[words.offsets[:-1]]) + words.counts.astype(_U))
+    place = np.arange(len(words.hashes), dtype=_U) - np.repeat(words.offsets[:-1], words.counts).astype(_U)
+    total = np.zeros(len(words.hashes) + 1, _U)
+    np.cumsum(mix(words.hashes + _U(seed)) * (_U(2) * place + _U(0x5851F42D4C957F2D)), out=total[1:])
+    return mix(total[words.offsets[1:]] - total[words.offsets[:-1]] + words.counts.astype(_U))
 
 
 SIGNED = "doc_id bigint, n_words bigint, d1 bigint, d2 bigint, signature binary, bands array<bigint>"

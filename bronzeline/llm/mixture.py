@@ -114,7 +114,7 @@ def mix_sources(docs: DataFrame, rule: MixRule = MixRule()) -> DataFrame:
     targets = saved(targets.withColumn("rest", F.round(F.col("target") - F.col("whole") * F.col("source_size")).cast("bigint")), "targets")
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
-        group = group[group["size"] > 0]
+        group = group[group["size"] > 0].sort_values("size")
         take = fit_lengths(group["size"].to_numpy(), group["n"].to_numpy(), int(group["rest"].iloc[0]), rule.exact_words) if len(group) else []
         return group.assign(take=take)[["source", "size", "take"]]
 
