@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bronzeline.session import new_checkpoint_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -19,6 +21,10 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str], name: str =
     row's index inside its partition comes from ``monotonically_increasing_id``,
     and each partition's starting offset from a count per partition (a table
     with one row per partition, so tiny) summed in partition order.
+
+    The indexed rows are written once under the checkpoint folder, and both the
+    counts and the result read that copy: planned twice, the range bounds would
+    be sampled twice and the offsets would not fit the rows.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
@@ -26,6 +32,9 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str], name: str =
               .withColumn("_mid", F.monotonically_increasing_id()))
     ranged = ranged.withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS)).withColumn(
         "_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+    path = new_checkpoint_dir(df.sparkSession, "row-numbers")
+    ranged.write.parquet(path)
+    ranged = df.sparkSession.read.schema(ranged.schema).parquet(path)
     counts = ranged.groupBy("_pid").agg(F.count("*").alias("_n"))
     offsets = counts.select(
         "_pid",
