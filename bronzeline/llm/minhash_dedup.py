@@ -7,9 +7,15 @@ documents agree on a coordinate with the probability of their weighted Jaccard
 similarity.  As only darts up to a rank that shrinks with the document's total
 weight are thrown, a signature costs little more than reading the shingles.
 
-Bands of the signature are sorted, neighbours with a promising signature become
-candidates, and a candidate pair is linked only if the exact Jaccard similarity
-of its shingle sets reaches the threshold.
+Documents that share a band of the signature are candidates, and a candidate
+pair is linked only if the exact Jaccard similarity of its shingle sets reaches
+the threshold.  Two sweeps over the bands find the classes:
+
+1. Each band is sorted and every document meets its nearest neighbours.  Its most
+   alike ones are checked, which joins nearly all of a large group at little cost.
+2. In bands that still hold several classes, every pair of different classes is
+   compared.  No pair is left out, however large the band is, and only links leave
+   the tasks that compare.
 """
 
 from __future__ import annotations
@@ -40,8 +46,15 @@ class NearCopyRule:
     similarity: float = 0.8  # least Jaccard similarity of the shingle sets
     bands: int = 24
     rows: int = 4  # coordinates in a band; a pair at 0.8 shares no band once in 300,000 cases
-    window: int = 256  # earlier members of a sorted band that a document is compared with
-    best: int = 8  # of those, how many of the most alike are checked exactly
+    window: int = 16  # first sweep: earlier members of a sorted band that a document is compared with
+    best: int = 4  # first sweep: how many of the most alike are checked exactly
+    block: int = 1024  # second sweep: members of a band that are held at once to compare signatures
+    set_block: int = 256  # the same to compare shingle sets
+
+    @property
+    def least_agreement(self) -> float:
+        """Share of equal coordinates that a pair at the threshold misses once in 30,000 cases."""
+        return self.similarity - 4 * math.sqrt(self.similarity * (1 - self.similarity) / self.size)
 
     @property
     def size(self) -> int:
@@ -148,42 +161,130 @@ def _sign(rule: NearCopyRule):
     return run
 
 
-def _candidates(rule: NearCopyRule):
-    """Of rows sorted by band, each document's most alike earlier neighbours in the band."""
-    least = rule.similarity - 4 * math.sqrt(rule.similarity * (1 - rule.similarity) / rule.size)
+def _matrix(column: pa.Array, rule: NearCopyRule) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, rule.size)
+
 
+def _neighbours(rule: NearCopyRule):
+    """Of rows sorted by band and signature, each document's most alike earlier neighbours in the band."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         band, ids, signs = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, rule.size), np.uint8)
         for batch in batches:
             old = len(ids)
             band = np.concatenate([band, batch.column(0).to_numpy()])
             ids = np.concatenate([ids, batch.column(1).to_numpy()])
-            flat = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint8).reshape(-1, rule.size)
-            signs = np.concatenate([signs, flat])
+            signs = np.concatenate([signs, _matrix(batch.column(2), rule)])
             cut = np.concatenate([[0], np.flatnonzero(band[1:] != band[:-1]) + 1])
             run_start = np.repeat(cut, np.diff(np.concatenate([cut, [len(band)]])))
-            here = np.arange(len(band))
+            here = np.arange(old, len(band))
             found = []  # (later, earlier, agreement)
             for back in range(1, rule.window + 1):
                 here = here[here - back >= run_start[here]]
-                here = here[here >= old] if back == 1 else here
                 if not len(here):
                     break
-                for part in np.array_split(here, len(here) // 65536 + 1):
-                    alike = (signs[part] == signs[part - back]).mean(1)
-                    good = alike >= least
-                    found.append((part[good], part[good] - back, alike[good]))
+                alike = (signs[here] == signs[here - back]).mean(1)
+                good = alike >= rule.least_agreement
+                found.append((here[good], here[good] - back, alike[good]))
             if found:
                 later, earlier, alike = (np.concatenate(x) for x in zip(*found))
                 order = np.lexsort((-alike, later))
-                later, earlier = later[order], earlier[order]
-                first = np.searchsorted(later, later)
-                top = np.arange(len(later)) - first < rule.best
-                yield pa.RecordBatch.from_arrays([pa.array(ids[later[top]]), pa.array(ids[earlier[top]])], names=["a", "b"])
+                later, earlier, alike = later[order], earlier[order], alike[order]
+                top = np.arange(len(later)) - np.searchsorted(later, later) < rule.best
+                yield pa.RecordBatch.from_arrays([pa.array(ids[later[top]]), pa.array(ids[earlier[top]]), pa.array(alike[top])],
+                                                 names=["a", "b", "alike"])
             band, ids, signs = band[-rule.window:], ids[-rule.window:], signs[-rule.window:]
     return run
 
 
+@dataclass
+class _Members:
+    """Some members of a band."""
+
+    ids: np.ndarray
+    classes: np.ndarray
+    largest: np.ndarray  # whether each belongs to the band's largest class
+    signs: np.ndarray
+    bands: np.ndarray
+    sets: np.ndarray  # shingle sets, or nulls
+
+    def __getitem__(self, at) -> _Members:
+        return _Members(*(getattr(self, f)[at] for f in self.__dataclass_fields__))
+
+    @staticmethod
+    def joined(parts: list[_Members]) -> _Members:
+        return _Members(*(np.concatenate([getattr(p, f) for p in parts]) for f in _Members.__dataclass_fields__))
+
+
+MEMBER = ["band", "block", "role", "doc_id", "class", "signature", "bands", "shingles"]
+_LARGEST, _OTHER, _PROBE = 0, 1, 2
+
+
+def _meetings(batches: Iterator[pa.RecordBatch], rule: NearCopyRule) -> Iterator[tuple]:
+    """(band, probing members, held members, i, j): promising pairs of different classes, in rows sorted by ``MEMBER``.
+
+    The members of a block come first and are held; the probing ones are
+    compared as they arrive, so their number doesn't matter for memory.  A pair
+    that shares several bands is met in the first one.
+    """
+    block, held = None, []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        band, part, role = (batch.column(i).to_numpy() for i in range(3))
+        rows = _Members(batch.column(3).to_numpy(), batch.column(4).to_numpy(), role == _LARGEST, _matrix(batch.column(5), rule),
+                        batch.column(6).flatten().to_numpy().reshape(-1, rule.bands),
+                        batch.column(7).to_numpy(zero_copy_only=False))
+        probing = role == _PROBE
+        cuts = np.flatnonzero((band[1:] != band[:-1]) | (part[1:] != part[:-1]) | (probing[1:] != probing[:-1])) + 1
+        for start, end in zip([0, *cuts], [*cuts, len(band)]):
+            if (band[start], part[start]) != block:
+                block, held = (band[start], part[start]), []
+            if not probing[start]:
+                held.append(rows[start:end])
+            elif held:
+                held = [_Members.joined(held)] if len(held) > 1 else held
+                for first in range(start, end, 512):
+                    new, old = rows[first:min(end, first + 512)], held[0]
+                    i, j = np.nonzero((new.classes[:, None] != old.classes) & (old.largest | (new.ids[:, None] > old.ids)))
+                    good = np.zeros(len(i), bool)
+                    for at in range(0, len(i), 65536):
+                        x, y = i[at:at + 65536], j[at:at + 65536]
+                        alike = np.flatnonzero((new.signs[x] == old.signs[y]).mean(1) >= rule.least_agreement)
+                        shared = new.bands[x[alike]] == old.bands[y[alike]]
+                        good[at + alike] = new.bands[x[alike], shared.argmax(1)] == band[start]
+                    if good.any():
+                        yield band[start], new, old, i[good], j[good]
+
+
+def _promising(rule: NearCopyRule):
+    """The (band, doc_id) of all members with a promising partner of another class."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for band, new, old, i, j in _meetings(batches, rule):
+            ids = np.unique(np.concatenate([new.ids[i], old.ids[j]]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), band)), pa.array(ids)], names=["band", "doc_id"])
+    return run
+
+
+def _links_across(rule: NearCopyRule):
+    """One link from each probing member to every class in the block that holds a near-copy of it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, new, old, i, j in _meetings(batches, rule):
+            a, b = [], []
+            for probe in np.unique(i):
+                mine, near = np.frombuffer(new.sets[probe], _U), j[i == probe]
+                theirs = [np.frombuffer(x, _U) for x in old.sets[near]]
+                sizes = np.array([len(x) for x in theirs])
+                every = np.concatenate(theirs)
+                found = mine[np.minimum(np.searchsorted(mine, every), len(mine) - 1)] == every
+                both = np.add.reduceat(found, np.cumsum(sizes) - sizes, dtype=np.int64)
+                near = near[both >= rule.similarity * (len(mine) + sizes - both)]
+                near = near[np.unique(old.classes[near], return_index=True)[1]]
+                a += [new.ids[probe]] * len(near)
+                b += old.ids[near].tolist()
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+    return run
+
+
 def _shingle_sets(rule: NearCopyRule, named):
     """The shingle sets of the documents that ``named`` lets pass."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,6 +311,62 @@ def _verify(rule: NearCopyRule):
     return run
 
 
+def _sets_of(texts: DataFrame, ids: DataFrame, rule: NearCopyRule) -> DataFrame:
+    """(doc_id, shingles) of the documents in ``ids``, and of a few others."""
+    # Texts stay where they are: a filter of fixed size tells whose shingles are needed.
+    named = texts.sparkSession.sparkContext.broadcast(bit_filter(ids))
+    return saved(texts.mapInArrow(_shingle_sets(rule, named), "doc_id bigint, shingles binary"), "shingles")
+
+
+def _linked(texts: DataFrame, pairs: DataFrame, rule: NearCopyRule) -> DataFrame:
+    """Those of ``pairs`` whose shingle sets reach the similarity."""
+    sets = _sets_of(texts, pairs.select(F.explode(F.array("a", "b"))), rule)
+    both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
+            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b").select("a", "b", "x", "y"))
+    return both.mapInArrow(_verify(rule), "a bigint, b bigint")
+
+
+def _near_pairs(banded: DataFrame, rule: NearCopyRule) -> DataFrame:
+    """First sweep: each document and the most alike of its neighbours in the sorted bands."""
+    ranged = banded.repartitionByRange("band", "signature").sortWithinPartitions("band", "signature", "doc_id")
+    found = ranged.select("band", "doc_id", "signature").mapInArrow(_neighbours(rule), "a bigint, b bigint, alike double")
+    # A document has at most bands * best neighbours here.
+    listed = found.groupBy("a").agg(F.sort_array(F.collect_set(F.struct(-F.col("alike"), "b"))).alias("near"))
+    pairs = listed.select("a", F.explode(F.slice("near", 1, rule.best)).alias("near")).select("a", "near.b")
+    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
+
+
+def _dealt(members: DataFrame, block: int) -> DataFrame:
+    """``members`` of bands with several classes, in blocks as ``_meetings`` reads them.
+
+    Each band's largest class only waits to be compared; the other members
+    probe every block of the band.
+    """
+    sizes = members.groupBy("band", "class").count()
+    mixed = sizes.groupBy("band").agg(F.count("*").alias("classes"), F.sum("count").alias("members"),
+                                      F.max(F.struct("count", "class"))["class"].alias("largest")).where("classes > 1")
+    blocks = F.ceil(F.col("members") / block).cast("int")
+    spot = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("block")
+    probes = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.struct(i.alias("block"), F.lit(_PROBE).alias("role")))
+    places = (F.when(F.col("class") == F.col("largest"), F.array(F.struct(spot, F.lit(_LARGEST).alias("role"))))
+              .otherwise(F.concat(F.array(F.struct(spot, F.lit(_OTHER).alias("role"))), probes)))
+    spread = members.join(saved(mixed, "mixed").withColumn("blocks", blocks), "band").select("*", F.explode(places).alias("place"))
+    return (spread.select(*[f"place.{c}" if c in ("block", "role") else c for c in MEMBER])
+            .repartition("band", "block").sortWithinPartitions("band", "block", "role"))
+
+
+def _missed_links(texts: DataFrame, classed: DataFrame, rule: NearCopyRule) -> DataFrame:
+    """Second sweep: links between different classes that share a band, at least one for each document and class.
+
+    ``classed`` holds a row (doc_id, class, signature, bands) per document.
+    """
+    signs = classed.select(F.explode("bands").alias("band"), "*", F.lit(None).cast("binary").alias("shingles"))
+    some = saved(_dealt(signs, rule.block).mapInArrow(_promising(rule), "band bigint, doc_id bigint").distinct(), "promising")
+    sets = _sets_of(texts, some.select("doc_id"), rule)
+    members = saved(some.join(classed, "doc_id"), "members")
+    return _dealt(members.join(sets, "doc_id"), rule.set_block).mapInArrow(_links_across(rule), "a bigint, b bigint")
+
+
 def near_copy_classes(docs: DataFrame, rule: NearCopyRule = NearCopyRule()) -> DataFrame:
     """(doc_id, class_id, kept): one row per document of ``docs`` (doc_id, text).
 
@@ -229,17 +386,16 @@ def near_copy_classes(docs: DataFrame, rule: NearCopyRule = NearCopyRule()) -> D
     twins = worded.join(same.where("copies > 1"), ["d1", "d2"]).select(F.col("doc_id").alias("a"), F.col("first").alias("b")).where("a <> b")
     twins = saved(twins, "copies")
     firsts = worded.join(twins.select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_anti")
-    banded = firsts.select(F.explode("bands").alias("band"), "doc_id", "signature")
-    ranged = banded.repartitionByRange("band", "signature").sortWithinPartitions("band", "signature", "doc_id")
-    pairs = ranged.mapInArrow(_candidates(rule), "a bigint, b bigint").where("a <> b")
-    pairs = saved(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "candidates")
-    # Texts stay where they are: a filter of fixed size tells whose shingles are needed.
-    named = docs.sparkSession.sparkContext.broadcast(bit_filter(pairs.select(F.explode(F.array("a", "b")))))
-    sets = saved(texts.mapInArrow(_shingle_sets(rule, named), "doc_id bigint, shingles binary"), "shingles")
-    both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b").select("a", "b", "x", "y"))
-    links = both.mapInArrow(_verify(rule), "a bigint, b bigint")
-    classes = connected_components(links.unionByName(twins))
+    # Turned by its band's place, a signature sorts by other coordinates in every band.
+    turned = F.concat(F.expr(f"substring(signature, place * {rule.rows} + 1)"), F.expr(f"substring(signature, 1, place * {rule.rows})"))
+    banded = firsts.select(F.posexplode("bands").alias("place", "band"), "doc_id", "signature").select(
+        "band", "doc_id", turned.alias("signature"))
+    near = saved(_near_pairs(banded, rule), "candidates")
+    classes = saved(connected_components(_linked(texts, near, rule)), "classes")
+    classed = firsts.join(classes.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+        "doc_id", F.coalesce("component", "doc_id").alias("class"), "signature", "bands")
+    links = _missed_links(texts, classed, rule).unionByName(twins).unionByName(classes.toDF("a", "b"))
+    classes = connected_components(links)
     return (signed.select("doc_id").join(classes.withColumnRenamed("id", "doc_id"), "doc_id", "left")
             .select("doc_id", F.coalesce("component", "doc_id").alias("class_id"))
             .withColumn("kept", F.col("doc_id") == F.col("class_id")))

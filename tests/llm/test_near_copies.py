@@ -12,7 +12,7 @@ import pytest
 from bronzeline.llm.components import connected_components
 from bronzeline.llm.decontaminate import contained_items
 from bronzeline.llm.embedding_dedup import linked_vectors
-from bronzeline.llm.minhash_dedup import dart_signatures, near_copy_classes
+from bronzeline.llm.minhash_dedup import NearCopyRule, dart_signatures, near_copy_classes
 from bronzeline.llm.substring_dedup import remove_repeated_passages
 
 DOCS = "doc_id bigint, text string, count string, band int"  # the last two clash with names used inside
@@ -56,7 +56,11 @@ def test_dart_signatures_estimate_weighted_similarity():
 
 
 def test_near_copies_match_all_pairs(spark, texts):
-    got = {r.doc_id: r.class_id for r in near_copy_classes(frame(spark, texts)).collect()}
+    assert_classes_match_all_pairs(spark, texts, NearCopyRule())
+
+
+def assert_classes_match_all_pairs(spark, texts, rule):
+    got = {r.doc_id: r.class_id for r in near_copy_classes(frame(spark, texts), rule).collect()}
     split = {i: re.findall(r"[^\x20\x09-\x0D]+", t or "") for i, t in texts}
     sets = {i: {tuple(w[k:k + 5]) for k in range(len(w) - 4)} for i, w in split.items()}
     want = {i: i for i in split}
@@ -68,6 +72,19 @@ def test_near_copies_match_all_pairs(spark, texts):
     assert {i: (got[i], want[i]) for i in want if got[i] != want[i]} == {}
 
 
+@pytest.mark.parametrize("rule", [NearCopyRule(), NearCopyRule(window=1, best=1, block=4, set_block=3)])
+def test_near_copies_in_one_large_group_match_all_pairs(spark, rule):
+    """Made-up texts that differ in a few words of one common text: links, near misses and no others."""
+    rng, base = random.Random(8), words(5, 200)
+    rows = []
+    for i in range(90):
+        text = list(base)
+        for k in range(rng.randint(1, 7)):
+            text[rng.randrange(200)] = f"other{i}x{k}"
+        rows.append((i, " ".join(text)))
+    assert_classes_match_all_pairs(spark, rows, rule)
+
+
 def test_passages_match_window_by_window(spark, texts):
     got = {r.doc_id: r for r in remove_repeated_passages(frame(spark, texts), carry=["count"]).collect()}
     first: dict = {}
