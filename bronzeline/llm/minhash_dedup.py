@@ -257,11 +257,13 @@ def _meetings(batches: Iterator[pa.RecordBatch], rule: NearCopyRule) -> Iterator
 
 
 def _promising(rule: NearCopyRule):
-    """The (band, doc_id) of all members with a promising partner of another class."""
+    """(band, doc_id, class) of all members with a promising partner of another class."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for band, new, old, i, j in _meetings(batches, rule):
-            ids = np.unique(np.concatenate([new.ids[i], old.ids[j]]))
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), band)), pa.array(ids)], names=["band", "doc_id"])
+            ids, at = np.unique(np.concatenate([new.ids[i], old.ids[j]]), return_index=True)
+            classes = np.concatenate([new.classes[i], old.classes[j]])[at]
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), band)), pa.array(ids), pa.array(classes)],
+                                             names=["band", "doc_id", "class"])
     return run
 
 
@@ -326,8 +328,17 @@ def _linked(texts: DataFrame, pairs: DataFrame, rule: NearCopyRule) -> DataFrame
     return both.mapInArrow(_verify(rule), "a bigint, b bigint")
 
 
-def _near_pairs(banded: DataFrame, rule: NearCopyRule) -> DataFrame:
+def _shared_bands(signed: DataFrame) -> DataFrame:
+    """(place, band, doc_id) of the bands that several documents have; most have one, so signatures aren't needed yet."""
+    bands = signed.select(F.posexplode("bands").alias("place", "band"), "doc_id")
+    return saved(bands.join(bands.groupBy("band").count().where("count > 1").select("band"), "band"), "bands")
+
+
+def _near_pairs(shared: DataFrame, signed: DataFrame, rule: NearCopyRule) -> DataFrame:
     """First sweep: each document and the most alike of its neighbours in the sorted bands."""
+    # Turned by its band's place, a signature sorts by other coordinates in every band.
+    turned = F.concat(F.expr(f"substring(signature, place * {rule.rows} + 1)"), F.expr(f"substring(signature, 1, place * {rule.rows})"))
+    banded = shared.join(signed.select("doc_id", "signature"), "doc_id").select("band", "doc_id", turned.alias("signature"))
     ranged = banded.repartitionByRange("band", "signature").sortWithinPartitions("band", "signature", "doc_id")
     found = ranged.select("band", "doc_id", "signature").mapInArrow(_neighbours(rule), "a bigint, b bigint, alike double")
     # A document has at most bands * best neighbours here.
@@ -337,7 +348,7 @@ def _near_pairs(banded: DataFrame, rule: NearCopyRule) -> DataFrame:
 
 
 def _dealt(members: DataFrame, block: int) -> DataFrame:
-    """``members`` of bands with several classes, in blocks as ``_meetings`` reads them.
+    """``members`` (band, doc_id, class) of bands with several classes, in blocks: ``MEMBER`` without what describes a document.
 
     Each band's largest class only waits to be compared; the other members
     probe every block of the band.
@@ -351,20 +362,26 @@ def _dealt(members: DataFrame, block: int) -> DataFrame:
     places = (F.when(F.col("class") == F.col("largest"), F.array(F.struct(spot, F.lit(_LARGEST).alias("role"))))
               .otherwise(F.concat(F.array(F.struct(spot, F.lit(_OTHER).alias("role"))), probes)))
     spread = members.join(saved(mixed, "mixed").withColumn("blocks", blocks), "band").select("*", F.explode(places).alias("place"))
-    return (spread.select(*[f"place.{c}" if c in ("block", "role") else c for c in MEMBER])
-            .repartition("band", "block").sortWithinPartitions("band", "block", "role"))
+    return spread.select("band", "place.block", "place.role", "doc_id", "class")
 
 
-def _missed_links(texts: DataFrame, classed: DataFrame, rule: NearCopyRule) -> DataFrame:
-    """Second sweep: links between different classes that share a band, at least one for each document and class.
+def _together(dealt: DataFrame, described: DataFrame) -> DataFrame:
+    """The rows of every block beside each other, as ``_meetings`` reads them."""
+    return (dealt.join(described, "doc_id").select(MEMBER)
+            .repartition("band", "block").sortWithinPartitions("band", "block", "role"))
 
-    ``classed`` holds a row (doc_id, class, signature, bands) per document.
-    """
-    signs = classed.select(F.explode("bands").alias("band"), "*", F.lit(None).cast("binary").alias("shingles"))
-    some = saved(_dealt(signs, rule.block).mapInArrow(_promising(rule), "band bigint, doc_id bigint").distinct(), "promising")
+
+def _missed_links(texts: DataFrame, shared: DataFrame, signed: DataFrame, classes: DataFrame, rule: NearCopyRule) -> DataFrame:
+    """Second sweep: links between different classes that share a band, at least one for each document and class."""
+    classed = shared.join(classes.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+        "band", "doc_id", F.coalesce("component", "doc_id").alias("class"))
+    signs = signed.select("doc_id", "signature", "bands")
+    first = _together(_dealt(classed, rule.block), signs.withColumn("shingles", F.lit(None).cast("binary")))
+    some = first.mapInArrow(_promising(rule), "band bigint, doc_id bigint, class bigint").distinct()
+    some = saved(some, "promising")
     sets = _sets_of(texts, some.select("doc_id"), rule)
-    members = saved(some.join(classed, "doc_id"), "members")
-    return _dealt(members.join(sets, "doc_id"), rule.set_block).mapInArrow(_links_across(rule), "a bigint, b bigint")
+    second = _together(_dealt(some, rule.set_block), signs.join(sets, "doc_id"))
+    return second.mapInArrow(_links_across(rule), "a bigint, b bigint")
 
 
 def near_copy_classes(docs: DataFrame, rule: NearCopyRule = NearCopyRule()) -> DataFrame:
@@ -386,15 +403,10 @@ def near_copy_classes(docs: DataFrame, rule: NearCopyRule = NearCopyRule()) -> D
     twins = worded.join(same.where("copies > 1"), ["d1", "d2"]).select(F.col("doc_id").alias("a"), F.col("first").alias("b")).where("a <> b")
     twins = saved(twins, "copies")
     firsts = worded.join(twins.select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_anti")
-    # Turned by its band's place, a signature sorts by other coordinates in every band.
-    turned = F.concat(F.expr(f"substring(signature, place * {rule.rows} + 1)"), F.expr(f"substring(signature, 1, place * {rule.rows})"))
-    banded = firsts.select(F.posexplode("bands").alias("place", "band"), "doc_id", "signature").select(
-        "band", "doc_id", turned.alias("signature"))
-    near = saved(_near_pairs(banded, rule), "candidates")
+    shared = _shared_bands(firsts)
+    near = saved(_near_pairs(shared, firsts, rule), "candidates")
     classes = saved(connected_components(_linked(texts, near, rule)), "classes")
-    classed = firsts.join(classes.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "doc_id", F.coalesce("component", "doc_id").alias("class"), "signature", "bands")
-    links = _missed_links(texts, classed, rule).unionByName(twins).unionByName(classes.toDF("a", "b"))
+    links = _missed_links(texts, shared, firsts, classes, rule).unionByName(twins).unionByName(classes.toDF("a", "b"))
     classes = connected_components(links)
     return (signed.select("doc_id").join(classes.withColumnRenamed("id", "doc_id"), "doc_id", "left")
             .select("doc_id", F.coalesce("component", "doc_id").alias("class_id"))
