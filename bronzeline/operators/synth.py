@@ -7,6 +7,7 @@ the same rows however Spark splits the work; nothing uses ``rand``.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -118,98 +119,79 @@ def normalised_rates(insert: float, update: float, delete: float) -> tuple[float
     return insert / total, update / total, delete / total
 
 
-def change_targets(seed, n: int, rates, start_ids: list[int], next_id: int) -> pd.DataFrame:
-    """Replay ``n`` seeded actions against a live id list; returns seq, op and id.
+def running_counts(actions: DataFrame, block: int = 100_000) -> DataFrame:
+    """``actions`` (seq from 1, op) with the inserts and deletes before each, summed within blocks and over them."""
+    dealt = actions.select("*", (F.col("op") == "c").cast("long").alias("_c"), (F.col("op") == "d").cast("long").alias("_d"),
+                           F.floor(F.col("seq") / block).alias("_block"))
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per block: small enough for one task, and to be sent to all.
+    blocks = dealt.groupBy("_block").agg(F.sum("_c").alias("_c"), F.sum("_d").alias("_d")).select(
+        "_block", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}0") for c in ("_c", "_d")])
+    within = Window.partitionBy("_block").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    return dealt.join(F.broadcast(blocks), "_block").select("seq", "op", *[
+        (F.coalesce(F.sum(c).over(within), F.lit(0)) + F.col(f"{c}0")).alias(name)
+        for c, name in (("_c", "inserts"), ("_d", "deletes"))])
 
-    ``start_ids`` are the live ids at the start (in a seeded order); inserts take
-    new ids from ``next_id`` upward.  An update or delete with no live id
-    becomes an insert.  The work is bounded by ``n``.
-    """
-    import hashlib
-
-    p_ins, p_upd, _ = rates
-    live = list(start_ids)
-    where = {v: i for i, v in enumerate(live)}
-    out_seq, out_op, out_id = [], [], []
-
-    def draw(s, tag):
-        d = hashlib.md5(f"{seed}|{s}|{tag}".encode()).digest()
-        return int.from_bytes(d[:8], "big")
-
-    for s in range(1, n + 1):
-        u = draw(s, "op") / 2 ** 64
-        op = "c" if u < p_ins else ("u" if u < p_ins + p_upd else "d")
-        if op != "c" and not live:
-            op = "c"
-        if op == "c":
-            ident = next_id
-            next_id += 1
-            where[ident] = len(live)
-            live.append(ident)
-        else:
-            ident = live[draw(s, "target") % len(live)]
-            if op == "d":
-                i = where.pop(ident)
-                last = live.pop()
-                if last != ident:
-                    live[i] = last
-                    where[last] = i
-        out_seq.append(s)
-        out_op.append(op)
-        out_id.append(ident)
-    return pd.DataFrame({"seq": out_seq, "op": out_op, "id": out_id})
-
-
-def candidate_ids(ids: DataFrame, seed, limit: int) -> DataFrame:
-    """A seeded sample of up to ``limit`` existing ids (the smallest seeded hashes).
-
-    ``limit`` actions touch at most ``limit`` ids, so drawing targets from this
-    sample plus the new inserts keeps every target live while the replay stays
-    bounded by the number of actions, not by the table size.
+
+def insert_when_empty(actions: DataFrame, live: int) -> DataFrame:
+    """``actions`` with each update or delete that finds no live id turned into an insert.
+
+    Whether one does depends on every action before it, so they pass in order
+    through one task, which keeps nothing but the number of live ids.
     """
-    hashed = ids.select("id", F.md5(F.concat_ws("|", F.lit(str(seed)), F.col("id").cast("string")))
-                        .alias("_h"))
-    return hashed.orderBy("_h", "id").limit(limit)
+    def walk(batches):
+        n = live
+        for batch in batches:
+            ops = batch["op"].tolist()
+            for i, op in enumerate(ops):
+                if n == 0:
+                    ops[i] = op = "c"
+                n += {"c": 1, "u": 0, "d": -1}[op]
+            yield pd.DataFrame({"seq": batch["seq"], "op": ops})
 
+    return actions.coalesce(1).sortWithinPartitions("seq").mapInPandas(walk, "seq bigint, op string")
 
-def _replayer(seed, name: str, n: int, rates, next_id: int):
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        start = pdf.dropna(subset=["id"]).sort_values(["_h", "id"])["id"].astype("int64").tolist()
-        out = change_targets(seed, n, rates, start, next_id)
-        out.insert(0, "table_name", name)
-        return out
-    return replay
+
+def keyed_changes(ids: DataFrame, n: int, seed, rates: tuple[float, float, float]) -> DataFrame:
+    """(seq, op, id) of ``n`` seeded actions on a table that holds ``ids`` (null and repeated ids count once or not at all).
+
+    The ids stand in a queue in seeded order, and inserts join at its end with
+    new ids.  A delete takes the first, an update any that is left, so running
+    counts of inserts and deletes tell which places are live before each action.
+    """
+    p_insert, p_update, _ = rates
+    ids = ids.select("id").where("id is not null").distinct()
+    queue = global_row_number(ids, [h(seed, F.col("id"), "order"), "id"], "place")
+    start, top = queue.agg(F.count("*"), F.coalesce(F.max("id"), F.lit(0))).first()
+    draw = uniform(seed, F.col("seq"), "op")
+    actions = queue.sparkSession.range(1, n + 1).withColumnRenamed("id", "seq").withColumn(
+        "op", F.when(draw < p_insert, "c").when(draw < p_insert + p_update, "u").otherwise("d"))
+    live = F.lit(start) + F.col("inserts") - F.col("deletes")
+    counted = running_counts(actions)
+    if not counted.where((F.col("op") != "c") & (live < 1)).isEmpty():
+        counted = running_counts(insert_when_empty(actions, start))
+    place = (F.when(F.col("op") == "c", F.lit(start) + F.col("inserts") + 1)
+             .when(F.col("op") == "d", F.col("deletes") + 1)
+             .otherwise(F.col("deletes") + 1 + h(seed, F.col("seq"), "target") % live))
+    placed = counted.select("seq", "op", place.alias("place"))
+    return (placed.where(F.col("place") <= start).join(queue, "place").select("seq", "op", "id")
+            .unionByName(placed.where(F.col("place") > start)
+                         .select("seq", "op", (F.col("place") - start + top).alias("id"))))
 
 
 def synthetic_changes(spark: SparkSession, keyed: dict[str, DataFrame], keyless: list[str],
                       n: int, seed=42, rates=(0.6, 0.3, 0.1)) -> DataFrame:
     """A seeded change log per table: (table_name, seq, op, id).
 
-    Keyed tables draw against their live ids; keyless tables get inserts only.
-    Each keyed table's replay runs as one grouped task whose input is bounded by
-    ``n`` (at most ``n`` existing ids can be touched by ``n`` actions).
+    Keyed tables draw against their live ids (an update or delete with none
+    becomes an insert); keyless tables get inserts only.
     """
     r = normalised_rates(*rates)
-    schema = "table_name string, seq bigint, op string, id bigint"
-    parts = []
-    for name, ids in keyed.items():
-        max_id = ids.agg(F.max("id")).first()[0]
-        next_id = (int(max_id) if max_id is not None else 0) + 1
-        cands = candidate_ids(ids, seed, n)
-        # A marker row keeps the group alive when the table is empty.
-        rows = (cands.unionByName(spark.createDataFrame([(None, None)], "id bigint, _h string"))
-                .withColumn("table_name", F.lit(name)))
-
-        parts.append(rows.groupBy("table_name").applyInPandas(
-            _replayer(f"{seed}|{name}", name, n, r, next_id), schema))
-    for name in keyless:
-        parts.append(spark.range(1, n + 1).select(
-            F.lit(name).alias("table_name"), F.col("id").alias("seq"), F.lit("c").alias("op"),
-            F.lit(None).cast("long").alias("id")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    parts = [keyed_changes(ids, n, f"{seed}|{name}", r).select(F.lit(name).alias("table_name"), "seq", "op", "id")
+             for name, ids in keyed.items()]
+    parts += [spark.range(1, n + 1).select(F.lit(name).alias("table_name"), F.col("id").alias("seq"), F.lit("c").alias("op"),
+                                           F.lit(None).cast("long").alias("id")) for name in keyless]
+    return reduce(DataFrame.unionByName, parts)
 
 
 # ---------------------------------------------------------------- scheduled ticks

@@ -7,6 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from bronzeline.operators.synth import keyed_changes, running_counts
 from bronzeline.plans import synth_jobs
 from bronzeline.sources.tables import read_table
 
@@ -59,6 +60,35 @@ def test_change_log_is_valid_and_repeatable(spark, small_dir):
     assert len(nokey) == 2000 and {r.op for r in nokey} == {"c"} and all(r.id is None for r in nokey)
 
 
+def test_log_stays_valid_when_ids_run_out(spark):
+    ids = spark.createDataFrame([(7,), (3,), (3,), (None,)], "id bigint")
+    for start in (ids, ids.where("false")):
+        live = {r.id for r in start.collect()} - {None}
+        top, ops = max(live, default=0), []
+        for r in keyed_changes(start, 400, "x", (0.2, 0.3, 0.5)).orderBy("seq").collect():
+            ops.append(r.op)
+            if r.op == "c":
+                top += 1
+                assert r.id == top
+                live.add(r.id)
+            else:
+                assert r.id in live
+                live -= {r.id} if r.op == "d" else set()
+        assert len(ops) == 400 and {"c", "u", "d"} == set(ops)
+
+
+def test_running_counts_cross_blocks(spark):
+    ops = ["cud"[i * i % 3] for i in range(1, 101)]
+    actions = spark.createDataFrame(list(enumerate(ops, 1)), "seq bigint, op string")
+    for r in running_counts(actions, block=7).collect():
+        assert (r.inserts, r.deletes) == (ops[:r.seq - 1].count("c"), ops[:r.seq - 1].count("d"))
+
+
+def test_every_source_id_can_be_drawn(spark):
+    log = keyed_changes(spark.range(1, 51), 2000, "y", (0.1, 0.8, 0.1))
+    assert {r.id for r in log.collect()} >= set(range(1, 51))
+
+
 def test_ticks_replay(spark, small_dir):
     ticks = sorted(synth_jobs.synthetic_ticks(spark, small_dir).collect(),
                    key=lambda r: (r.tick_ts, r.action != "insert"))
