@@ -7,13 +7,15 @@ writes exactly one new version of the table, after the batch's quarantine and
 consumed-offsets tables, so a complete table version means a complete batch.  Version ``n + 1`` is always
 computed from the newest version at or below ``n``, and an already complete
 version is never rewritten, so replaying a batch after a failure has no
-further effect.  Invalid frames go to a quarantine table with their bytes.
+further effect.  Invalid frames go to a quarantine table with their bytes;
+``quarantined`` reads those of all batches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +25,7 @@ from pyspark.sql import types as T
 from bronzeline.operators import cdc
 from bronzeline.session import run_concurrently
 from bronzeline.sinks.lake import LakeTable
-from bronzeline.sources.changes import (BAD_MAGIC, SHORT_FRAME, UNDECODABLE, UNKNOWN_SCHEMA,
+from bronzeline.sources.changes import (BAD_MAGIC, RECORD_ID, SHORT_FRAME, UNDECODABLE, UNKNOWN_SCHEMA,
                                         TopicLayout, decode_topic)
 from bronzeline.spec import TableSpec
 
@@ -93,6 +95,41 @@ def source_schema(bronze_schema: T.StructType) -> T.StructType:
     return T.StructType([f for f in bronze_schema.fields if f.name not in drop])
 
 
+def side_rows(spark: SparkSession, lake: str, namespace: str, target: str) -> DataFrame | None:
+    """Rows that all applied batches of ``target`` wrote to its side table, or None before the first.
+
+    Each batch writes its own rows as one version.  A batch counts once the
+    bronze table has that version too, which is written last.
+    """
+    applied = set(LakeTable(spark, lake, target).versions())
+    side = LakeTable(spark, lake, side_table(namespace, target))
+    versions = [v for v in side.versions() if v in applied]
+    return side.read_all(versions) if versions else None
+
+
+def quarantined(spark: SparkSession, lake: str, target: str) -> DataFrame | None:
+    """Every rejected frame of ``target``'s topic so far, once each, or None before the first batch."""
+    rows = side_rows(spark, lake, QUARANTINE_NAMESPACE, target)
+    return None if rows is None else rows.dropDuplicates(RECORD_ID)
+
+
+def next_batch(spark: SparkSession, lake: str, specs: Sequence[TableSpec]) -> int:
+    """Id of the batch after all that ``specs``' tables have seen (batch n makes version n + 1)."""
+    return max([LakeTable(spark, lake, s.target).latest_version() or 0 for s in specs if s.keyed], default=0)
+
+
+def unread_records(spark: SparkSession, lake: str, records: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+    """``records`` past the offsets that earlier batches stored, per topic and partition."""
+    stored = [side_rows(spark, lake, OFFSETS_NAMESPACE, s.target) for s in specs if s.keyed]
+    stored = [s for s in stored if s is not None]
+    if not stored:
+        return records
+    seen = reduce(DataFrame.unionByName, stored).groupBy("topic", "partition").agg(F.max("max_offset").alias("_seen"))
+    # One row per partition of a topic: a bounded broadcast.
+    return (records.join(F.broadcast(seen), ["topic", "partition"], "left")
+            .where(F.col("_seen").isNull() | (F.col("offset") > F.col("_seen"))).select(*records.columns))
+
+
 def apply_change_batch(spark: SparkSession, lake: str, records: DataFrame, batch_id: int,
                        specs: Sequence[TableSpec], registry: dict[int, str],
                        layouts: dict[str, TopicLayout], sequence_kind: str = "offset",

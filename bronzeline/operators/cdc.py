@@ -131,12 +131,6 @@ def latest_per_key(changes: DataFrame, keys: Sequence[str], sequence: Column | N
                     *[F.col("_w").getField(c).alias(c) for c in payload]))
 
 
-def op_split(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(deletes, upserts): ``d`` is a delete, any other non-null op an upsert."""
-    op = q("__op")
-    return changes.filter(op == "d"), changes.filter(op.isNotNull() & (op != "d"))
-
-
 # ---------------------------------------------------------------- bronze rows
 
 def bronze_rows(rows: DataFrame, keys: Sequence[str], applied: Column) -> DataFrame:
@@ -147,11 +141,6 @@ def bronze_rows(rows: DataFrame, keys: Sequence[str], applied: Column) -> DataFr
     return out
 
 
-def initial_state(bronze: DataFrame) -> DataFrame:
-    """Bronze rows as merge state: no change sequence yet, nothing deleted."""
-    return bronze.withColumn(SEQ, F.lit(None)).withColumn(DELETED, F.lit(False))
-
-
 def public(state: DataFrame) -> DataFrame:
     """The bronze table readers see: live rows, without the merge bookkeeping."""
     return state.filter(~F.col(DELETED)).drop(SEQ, DELETED)

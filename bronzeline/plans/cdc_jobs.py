@@ -18,8 +18,9 @@ from pyspark.sql import types as T
 from bronzeline.functions import temporal
 from bronzeline.functions.keys import surrogate_key
 from bronzeline.operators import cdc
-from bronzeline.operators.apply import (OFFSET_SEQ, TIME_SEQ, apply_change_batch, rejects,
-                                        snapshot_state, winning_changes)
+from bronzeline.operators.apply import (OFFSET_SEQ, REJECT_REASONS, TIME_SEQ, apply_change_batch,
+                                        next_batch, rejects, snapshot_state, unread_records,
+                                        winning_changes)
 from bronzeline.plans.store import (LOAD_TIME, STORE_TABLES, TB_COMPOSITE_KEY, TB_LOWER,
                                     snapshot_bronze, source_rows, write_snapshot_states)
 from bronzeline.session import new_run_dir
@@ -64,19 +65,22 @@ def bytes_to_int(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def schema_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct (key schema id, value schema id) per topic with their record counts."""
-    recs = ch.distinct_records(ch.binary_topics(_records(spark, tables_dir)))
-    return (recs.select("topic", ch.frame_schema_id(F.col("key")).alias("key_schema_id"),
-                        ch.frame_schema_id(F.col("value")).alias("value_schema_id"))
+    # Only the ids are shuffled to drop copies, not the messages.
+    ids = ch.binary_topics(_records(spark, tables_dir)).select(
+        *ch.RECORD_ID, ch.frame_schema_id(F.col("key")).alias("key_schema_id"),
+        ch.frame_schema_id(F.col("value")).alias("value_schema_id"))
+    return (ch.distinct_records(ids)
             .groupBy("topic", "key_schema_id", "value_schema_id")
             .agg(F.count("*").alias("records")))
 
 
 def batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records, tombstones and distinct keys per topic, and whether the table has work."""
-    recs = ch.distinct_records(_records(spark, tables_dir))
+    recs = ch.distinct_records(_records(spark, tables_dir).select(
+        *ch.RECORD_ID, "key", F.col("value").isNull().alias("tombstone")))
     return (recs.groupBy("topic")
             .agg(F.count("*").alias("records"),
-                 F.count_if(F.col("value").isNull()).alias("tombstones"),
+                 F.count_if("tombstone").alias("tombstones"),
                  F.countDistinct("key").alias("distinct_keys"))
             .withColumn("has_work", (F.col("records") - F.col("tombstones")) > 0))
 
@@ -180,12 +184,9 @@ def change_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def op_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid messages per topic counted as deletes (op d) and upserts (other ops)."""
-    decoded = (cdc.valid(decode_binary_topics(spark, tables_dir))
-               .dropDuplicates(["topic", "partition", "offset"])
-               .withColumnRenamed("op", "__op"))
-    deletes, upserts = cdc.op_split(decoded)
-    return (deletes.withColumn("action", F.lit("delete"))
-            .unionByName(upserts.withColumn("action", F.lit("upsert")))
+    messages = (cdc.valid(decode_binary_topics(spark, tables_dir)).where("op is not null")
+                .select(*ch.RECORD_ID, F.when(F.col("op") == "d", "delete").otherwise("upsert").alias("action")))
+    return (ch.distinct_records(messages)
             .groupBy("topic", "action").agg(F.count("*").alias("messages")))
 
 
@@ -217,7 +218,10 @@ def _composite_merge(spark, tables_dir, upserts, deletes, load_time=LOAD_TIME):
     decoded, layout = _decoded(spark, tables_dir, spec.topic)
     state = snapshot_state(snapshot_bronze(spark, tables_dir, spec, load_time), OFFSET_SEQ)
     target = source_rows(spark, tables_dir, spec).schema
-    latest = winning_changes(decoded, layout, target, spec)
+    # The merge reads the winners several times: decode the log once.
+    path = f"{new_run_dir(spark, 'winning_changes')}/winners"
+    winning_changes(decoded, layout, target, spec).write.parquet(path)
+    latest = spark.read.parquet(path)
     return cdc.public(cdc.merge_latest(state, latest, spec.keys, upserts=upserts, deletes=deletes))
 
 
@@ -233,11 +237,15 @@ def cdc_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_batch_apply(spark: SparkSession, tables_dir: str, lake: str, specs=STORE_TABLES,
                     load_time: str = LOAD_TIME, sequence_kind: str = "offset"):
-    """Snapshot every keyed table to version 0, then apply the whole change log as batch 0."""
+    """Snapshot every keyed table that the lake lacks, then apply the change records not applied yet.
+
+    On a new lake that is the whole log; a rerun without new records writes nothing.
+    """
     seq_type = OFFSET_SEQ if sequence_kind == "offset" else TIME_SEQ
     write_snapshot_states(spark, tables_dir, lake, specs, load_time, seq_type)
     registry, layouts = ch.prepare_topics(spark, tables_dir, [s.topic for s in specs if s.keyed])
-    results = apply_change_batch(spark, lake, _records(spark, tables_dir), 0, specs,
+    records = unread_records(spark, lake, _records(spark, tables_dir), specs)
+    results = apply_change_batch(spark, lake, records, next_batch(spark, lake, specs), specs,
                                  registry, layouts, sequence_kind)
     for r in results:
         if r.error:
@@ -333,11 +341,9 @@ def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected frames per topic, reason and UTC broker day, to watch producer health."""
-    decoded = decode_binary_topics(spark, tables_dir)
-    return (rejects(decoded).join(decoded.select("topic", "partition", "offset", "timestamp"),
-                                  ["topic", "partition", "offset"])
-            .dropDuplicates(["topic", "partition", "offset"])
-            .groupBy("topic", "reason", F.to_date("timestamp").alias("day"))
+    rejected = (decode_binary_topics(spark, tables_dir).where(F.col("status").isin(REJECT_REASONS))
+                .select(*ch.RECORD_ID, F.col("status").alias("reason"), F.to_date("timestamp").alias("day")))
+    return (ch.distinct_records(rejected).groupBy("topic", "reason", "day")
             .agg(F.count("*").alias("records")))
 
 

@@ -84,6 +84,11 @@ class LakeTable:
             raise FileNotFoundError(f"table {self.name} has no complete version {v} under {self.path}")
         return self.spark.read.parquet(complete[v])
 
+    def read_all(self, versions: list[int]) -> DataFrame:
+        """Rows of several versions together, for tables whose versions are additions."""
+        complete = self._complete()
+        return self.spark.read.parquet(*[complete[v] for v in versions])
+
     def schema(self) -> T.StructType:
         return self.read().schema
 

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from bronzeline.functions.keys import bytes_to_int
+from bronzeline.functions.types import wider_type
 from bronzeline.session import ship_package
 from bronzeline.sources import avro
 from bronzeline.sources.tables import read_table
@@ -146,16 +147,15 @@ def topic_layout(registry: dict[int, str], subjects: list[tuple[int, str, int]],
             continue
         for name, node in image.fields:
             dtype = avro.spark_type(node)
-            if name in image_fields and image_fields[name] != dtype:
-                raise ValueError(f"{topic}: field {name} changes type between schema versions")
-            image_fields.setdefault(name, dtype)
+            image_fields[name] = wider_type(image_fields.get(name, dtype), dtype, f"{topic}: field {name}")
             logical.setdefault(name, {})[sid] = avro.logical_name(node)
     key_fields: dict[str, T.DataType] = {}
     for _, sid in key_ids:
         node = avro.non_null(avro.parse_schema(registry[sid]))
         if node.kind == "record":
             for name, fnode in node.fields:
-                key_fields.setdefault(name, avro.spark_type(fnode))
+                dtype = avro.spark_type(fnode)
+                key_fields[name] = wider_type(key_fields.get(name, dtype), dtype, f"{topic}: key {name}")
                 logical.setdefault(f"key.{name}", {})[sid] = avro.logical_name(fnode)
     return TopicLayout(
         topic=topic,
@@ -166,7 +166,7 @@ def topic_layout(registry: dict[int, str], subjects: list[tuple[int, str, int]],
     )
 
 
-def decoded_schema(layout: TopicLayout, keep_bytes: bool = False) -> T.StructType:
+def decoded_schema(layout: TopicLayout) -> T.StructType:
     fields = [
         T.StructField("topic", T.StringType()),
         T.StructField("partition", T.IntegerType()),
@@ -225,7 +225,7 @@ STATUS_SCHEMA = T.StructType([
     T.StructField("value", T.BinaryType())])
 
 
-def make_batch_decoder(registry: dict[int, str], layout: TopicLayout | None, keep_bytes: bool):
+def make_batch_decoder(registry: dict[int, str], layout: TopicLayout | None):
     """The function each task runs over its Arrow batches of change records.
 
     Without a ``layout`` only the status, op and ts_ms of each message are
@@ -233,7 +233,7 @@ def make_batch_decoder(registry: dict[int, str], layout: TopicLayout | None, kee
     serves every topic in one pass.
     """
     with_images = layout is not None
-    out_schema = to_arrow_schema(decoded_schema(layout, keep_bytes) if with_images else STATUS_SCHEMA)
+    out_schema = to_arrow_schema(decoded_schema(layout) if with_images else STATUS_SCHEMA)
     key_type = out_schema.field("key_image").type if with_images else None
     image_type = out_schema.field("before").type if with_images else None
 
@@ -307,19 +307,15 @@ def make_batch_decoder(registry: dict[int, str], layout: TopicLayout | None, kee
                      pa.array(ts, pa.int64())]
             if with_images:
                 cols += [kimg.finish(), before.finish(), after.finish()]
-            if keep_bytes:
-                cols += [batch.column("key"), batch.column("value")]
-            else:
-                rejected = pa.array([st not in (OK, TOMBSTONE) for st in status], pa.bool_())
-                cols += [pc.if_else(rejected, batch.column("key"), pa.scalar(None, pa.binary())),
-                         pc.if_else(rejected, batch.column("value"), pa.scalar(None, pa.binary()))]
+            rejected = pa.array([st not in (OK, TOMBSTONE) for st in status], pa.bool_())
+            cols += [pc.if_else(rejected, batch.column("key"), pa.scalar(None, pa.binary())),
+                     pc.if_else(rejected, batch.column("value"), pa.scalar(None, pa.binary()))]
             yield pa.RecordBatch.from_arrays(cols, schema=out_schema)
 
     return decode_batches
 
 
-def decode_topic(records: DataFrame, registry: dict[int, str], layout: TopicLayout,
-                 keep_bytes: bool = False) -> DataFrame:
+def decode_topic(records: DataFrame, registry: dict[int, str], layout: TopicLayout) -> DataFrame:
     """Decode the framed records of one topic in Arrow batches on the executors.
 
     Every input row gives one output row with a ``status``: ``ok`` for a
@@ -327,14 +323,13 @@ def decode_topic(records: DataFrame, registry: dict[int, str], layout: TopicLayo
     is invalid.  ``key_image`` is the decoded message key (null when it cannot
     be decoded); ``before`` and ``after`` are the envelope's row images in the
     topic's layout, still in the connector's encodings.  ``key`` and ``value``
-    carry the original bytes of rejected frames only, or of every row with
-    ``keep_bytes``.
+    carry the original bytes of rejected frames only.
     """
     ship_package(records.sparkSession)
     cols = ["topic", "partition", "offset", "timestamp", "key", "value"]
-    fn = make_batch_decoder(registry, layout, keep_bytes)
+    fn = make_batch_decoder(registry, layout)
     topic_rows = spread_for_decoding(records.filter(F.col("topic") == layout.topic).select(*cols))
-    return topic_rows.mapInArrow(fn, decoded_schema(layout, keep_bytes))
+    return topic_rows.mapInArrow(fn, decoded_schema(layout))
 
 
 def load_registry_entries(registry: DataFrame, max_rows: int = MAX_REGISTRY_ROWS):
@@ -369,7 +364,7 @@ def decode_status(records: DataFrame, registry: dict[int, str]) -> DataFrame:
     """
     ship_package(records.sparkSession)
     cols = ["topic", "partition", "offset", "timestamp", "key", "value"]
-    fn = make_batch_decoder(registry, None, False)
+    fn = make_batch_decoder(registry, None)
     return spread_for_decoding(records.select(*cols)).mapInArrow(fn, STATUS_SCHEMA)
 
 
@@ -385,8 +380,7 @@ def prepare_topic(spark: SparkSession, tables_dir: str, topic: str):
     return registry, layouts[topic]
 
 
-def decoded_changes(spark: SparkSession, tables_dir: str, topic: str,
-                    keep_bytes: bool = False) -> tuple[DataFrame, TopicLayout]:
+def decoded_changes(spark: SparkSession, tables_dir: str, topic: str) -> tuple[DataFrame, TopicLayout]:
     registry, layout = prepare_topic(spark, tables_dir, topic)
     records = read_change_records(spark, tables_dir)
-    return decode_topic(records, registry, layout, keep_bytes), layout
+    return decode_topic(records, registry, layout), layout

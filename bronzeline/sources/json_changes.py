@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bronzeline.functions.temporal import DEFAULT_SOURCE_ZONE, decode_logical
+from bronzeline.functions.types import wider_type
 
 # Distinct embedded schemas are versions of one table; more than this is not a schema set.
 MAX_EMBEDDED_SCHEMAS = 1_000
@@ -43,14 +44,15 @@ def image_layout(schema_texts: list[str]) -> tuple[T.StructType, dict[str, str |
     """Union of row-image fields over embedded schemas, and each field's logical type."""
     fields: dict[str, T.DataType] = {}
     logical: dict[str, str | None] = {}
-    for text in schema_texts:
+    for text in sorted(schema_texts):
         env = json.loads(text)
         for side in env.get("fields", []):
             if side.get("field") not in ("before", "after") or side.get("type") != "struct":
                 continue
             for f in side.get("fields", []):
                 name = f["field"]
-                fields.setdefault(name, _connect_type(f))
+                dtype = _connect_type(f)
+                fields[name] = wider_type(fields.get(name, dtype), dtype, f"field {name}")
                 if logical.get(name) is None:
                     logical[name] = f.get("name")
     return T.StructType([T.StructField(n, t, True) for n, t in fields.items()]), logical

@@ -227,13 +227,12 @@ def test_avro_decode_statuses_match(spark, d):
 
 
 def test_apply_quarantines_rejected_bytes(spark, d, tmp_path):
-    from bronzeline.operators.apply import QUARANTINE_NAMESPACE, side_table
+    from bronzeline.operators.apply import quarantined
     from bronzeline.plans.store import TB_LOWER
-    from bronzeline.sinks.lake import LakeTable
     lake = str(tmp_path / "lake")
     cdc_jobs.run_batch_apply(spark, d, lake)
     got = {(r.partition, r.offset): (r.reason, bytes(r.value), None if r.key is None else bytes(r.key))
-           for r in LakeTable(spark, lake, side_table(QUARANTINE_NAMESPACE, TB_LOWER.target)).read().collect()}
+           for r in quarantined(spark, lake, TB_LOWER.target).collect()}
     raw = {(r["partition"], r["offset"]): (r["value"], r["key"])
            for r in pq.read_table(f"{d}/change_records.parquet").to_pylist() if r["topic"] == TB_LOWER.topic}
     want = {(p, o): (reason,) + raw[(p, o)] for (t, p, o), (_, reason) in reasons(d).items()
