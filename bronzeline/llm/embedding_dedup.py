@@ -2,10 +2,15 @@
 
 A pass gives every vector a word of random hash bits (the sides of random
 hyperplanes it lies on), sorts the vectors by that word, and compares each with
-its neighbours.  Close vectors agree on most bits, so in some pass they sort
+those before it.  Close vectors agree on most bits, so in some pass they sort
 next to each other.  Pairs that reach the threshold in double precision are
 united across passes.
 
+Only the newest few vectors of a component stay in the window, so copies don't
+crowd out others.  The more vectors a label has and the closer they lie, the
+less likely a pass brings a pair together; the number of passes follows from
+both, as a bounded sample of the label shows them.
+
 Inside a component links are then counted exactly.  Members within half the
 link angle of the component's first vector are all linked to each other by the
 triangle inequality, so a large group of near-copies is counted without
@@ -31,8 +36,11 @@ from bronzeline.session import ship_package
 @dataclass(frozen=True)
 class ProjectionRule:
     cosine: float = 0.93
-    passes: int = 12
-    window: int = 16  # sorted neighbours compared before and after each vector
+    missed: float = 1e-3  # expected share of pairs at exactly that cosine that no pass brings together
+    window: int = 128  # earlier vectors that each one is compared with in sorted order
+    newest: int = 8  # of those, from one component
+    step: int = 64  # vectors compared at once in sorted order
+    sample: int = 512  # vectors of a label, about, that tell how many passes it needs
     block: int = 256  # vectors compared at once when links are counted
     seed: int = 5
 
@@ -60,46 +68,103 @@ def _usable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array(vectors, pa.binary())], names=["label", "size", "vec_id", "vector"])
 
 
+def passes_needed(unit: np.ndarray, rows: int, rule: ProjectionRule) -> int:
+    """Passes for a label with so many rows, of which ``unit`` is a sample of unit vectors.
+
+    A pass finds a pair that shares as many leading bits as leave no more than
+    half a window of vectors around it.  A tenth of the pairs found counts as
+    lost where sorted rows are split between tasks.
+    """
+    cosine = np.clip(unit @ unit.T, -1, 1)
+    component = np.arange(len(unit))
+    ids, root = roots_of(*np.nonzero(cosine >= rule.cosine))
+    component[ids] = root
+    order = np.argsort(component, kind="stable")
+    starts = np.flatnonzero(np.diff(component[order], prepend=-1))
+    most = np.where(np.diff(starts, append=len(unit)) > 1, rule.newest, np.inf)
+    agree = 1 - np.arccos(cosine[:, order]) / np.pi
+    shared = np.full(agree.shape, rows / len(unit))
+    shared[order, np.arange(len(order))] = 0  # a vector doesn't crowd itself
+    bits = np.zeros(len(unit), np.int64)
+    for _ in range(63):
+        crowded = np.minimum(np.add.reduceat(shared, starts, axis=1), most).sum(1) > rule.window / 2
+        if not crowded.any():
+            break
+        bits += crowded
+        shared *= agree
+    found = 0.9 * (1 - math.acos(rule.cosine) / math.pi) ** bits
+    passes = 1
+    while ((1 - found) ** passes).mean() > rule.missed:
+        passes += 1
+    return passes
+
+
+def _label_passes(rule: ProjectionRule):
+    def run(sample: pa.Table) -> pa.Table:
+        label, size, rows = (sample.column(name)[0].as_py() for name in ("label", "size", "rows"))
+        passes = passes_needed(_matrix(sample.column("vector"), size), rows, rule)
+        return pa.table([pa.array([label], pa.int64()), pa.array([size], pa.int32()), pa.array([passes], pa.int32())], names=["label", "size", "passes"])
+    return run
+
+
 def _hashed(rule: ProjectionRule):
-    """Every vector once for each pass, with its hash word."""
+    """Every vector once for each pass of its label, with its hash word."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes: dict[int, np.ndarray] = {}
+        planes: dict[tuple[int, int], np.ndarray] = {}
         bit = (np.uint64(1) << np.arange(63, dtype=np.uint64)[::-1]).astype(np.uint64)
         for batch in batches:
-            sizes = batch.column(1).to_numpy()
+            sizes, passes = batch.column("size").to_numpy(), batch.column("passes").to_numpy()
             for size in np.unique(sizes):
-                part = batch.filter(pa.array(sizes == size))
-                unit = _matrix(part.column(3), size)
-                if size not in planes:
-                    planes[size] = np.random.default_rng(rule.seed).standard_normal((rule.passes, size, 63))
-                for number, plane in enumerate(planes[size]):
-                    word = ((unit @ plane > 0) * bit).sum(1, dtype=np.uint64).view(np.int64)
+                for number in range(passes[sizes == size].max()):
+                    part = batch.select(["label", "size", "vec_id", "vector"]).filter(pa.array((sizes == size) & (passes > number)))
+                    if (size, number) not in planes:
+                        planes[size, number] = np.random.default_rng([rule.seed, size, number]).standard_normal((size, 63))
+                    word = ((_matrix(part.column(3), size) @ planes[size, number] > 0) * bit).sum(1, dtype=np.uint64).view(np.int64)
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(word), number, np.int32)), pa.array(word), *part.columns],
                                                      names=["pass", "word", *part.schema.names])
     return run
 
 
+def _newest(component: np.ndarray, most: int) -> np.ndarray:
+    """Places of the last ``most`` members of each component, in order."""
+    order = np.lexsort((-np.arange(len(component)), component))
+    starts = np.flatnonzero(np.append(True, np.diff(component[order]) != 0))
+    rank = np.arange(len(order)) - np.repeat(starts, np.diff(starts, append=len(order)))
+    return np.sort(order[rank < most])
+
+
 def _neighbours(rule: ProjectionRule):
-    """Links between sorted neighbours, one from each vector to the smallest id that it reaches in the batch."""
+    """Links from sorted vectors to the smallest id that each reaches within the window."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tail = None
+        last = None
         for batch in batches:
-            if tail is not None:
-                batch = pa.concat_batches([tail, batch])
-            tail = batch.slice(max(0, batch.num_rows - rule.window))
+            if not batch.num_rows:
+                continue
             group = np.stack([batch.column(i).to_numpy().astype(np.int64) for i in (0, 2, 3)], 1)  # pass, label, size
             cut = np.flatnonzero(np.append(True, (group[1:] != group[:-1]).any(1)))
+            a, b = [], []
             for start, end in zip(cut, np.append(cut[1:], len(group))):
-                ids = batch.column(4).to_numpy()[start:end]
+                own = batch.column(4).to_numpy()[start:end]
                 unit = _matrix(batch.column(5).slice(start, end - start), group[start, 2])
-                a, b = [], []
-                for back in range(1, min(rule.window, len(ids) - 1) + 1):
-                    close = np.einsum("ij,ij->i", unit[back:], unit[:-back]) >= rule.cosine
-                    a.append(ids[back:][close])
-                    b.append(ids[:-back][close])
-                if a and sum(map(len, a)):
-                    found, root = roots_of(np.concatenate(a), np.concatenate(b))
-                    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(root)], names=["a", "b"])
+                if last is None or (last != group[start]).any():
+                    last, ids, component, near = group[start], own[:0], own[:0], unit[:0]
+                for at in range(0, len(own), rule.step):
+                    new, before = unit[at : at + rule.step], len(ids)
+                    ids = np.concatenate([ids, own[at : at + rule.step]])
+                    component = np.concatenate([component, own[at : at + rule.step]])
+                    near = np.concatenate([near, new])
+                    x, y = np.nonzero((new @ near.T >= rule.cosine) & np.tri(len(new), len(near), before - 1, dtype=bool))
+                    keep = np.arange(len(ids))
+                    if len(x):
+                        found, root = roots_of(np.concatenate([ids[before + x], ids]), np.concatenate([ids[y], component]))
+                        component = root[np.searchsorted(found, ids)]
+                        a.append(ids[component != ids])
+                        b.append(component[component != ids])
+                        keep = _newest(component, rule.newest)
+                    keep = keep[-rule.window :]
+                    ids, component, near = ids[keep], component[keep], near[keep]
+            if a:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], names=["a", "b"])
     return run
 
 
@@ -147,7 +212,12 @@ def linked_vectors(vectors: DataFrame, rule: ProjectionRule = ProjectionRule())
     ship_package(vectors.sparkSession)
     usable = saved(vectors.select("vec_id", "embedding", F.col("label").cast("bigint").alias("label"))
                    .mapInArrow(_usable, "label bigint, size int, vec_id bigint, vector binary"), "vectors")
-    hashed = usable.mapInArrow(_hashed(rule), "pass int, word bigint, label bigint, size int, vec_id bigint, vector binary")
+    sizes = saved(usable.groupBy("label", "size").agg(F.count("*").alias("rows")), "label-sizes")
+    draw = F.pmod(F.xxhash64(F.lit(rule.seed), "vec_id"), F.lit(1 << 30)) / float(1 << 30)
+    sample = usable.join(sizes, ["label", "size"]).where(draw < rule.sample / F.col("rows"))
+    passes = saved(sample.groupBy("label", "size").applyInArrow(_label_passes(rule), "label bigint, size int, passes int"), "passes")
+    passed = usable.join(passes, ["label", "size"], "left").withColumn("passes", F.coalesce("passes", F.lit(1)))
+    hashed = passed.mapInArrow(_hashed(rule), "pass int, word bigint, label bigint, size int, vec_id bigint, vector binary")
     order = ["pass", "label", "size", "word", "vec_id"]
     links = hashed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours(rule), "a bigint, b bigint")
     found = saved(connected_components(links), "components")

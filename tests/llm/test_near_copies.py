@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 
@@ -122,6 +123,24 @@ def test_vectors_match_all_pairs(spark):
     assert {i: r.n_links for i, r in got.items()} == {i: want.get(i, 0) for i, _, _ in rows}
 
 
+def test_a_large_group_of_near_copies_hides_no_other_pair(spark):
+    """Made-up vectors: pairs at a cosine of 0.94 around a group of 3,000 that they don't link with."""
+    rng = np.random.default_rng(9)
+
+    def apart(start, cosine):
+        side = rng.standard_normal(start.shape)
+        side -= (side * start).sum(1, keepdims=True) * start
+        return cosine * start + math.sqrt(1 - cosine**2) * side / np.linalg.norm(side, axis=1, keepdims=True)
+
+    centre = np.repeat(np.eye(1, 64), 3000, 0)
+    one = apart(centre[:150], 0.8)
+    vectors = np.concatenate([apart(centre, 0.99), np.stack([one, apart(one, 0.94)], 1).reshape(-1, 64)])
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>, label int")
+    got = {r.vec_id: r for r in linked_vectors(rows).collect()}
+    want = (vectors @ vectors.T >= 0.93).sum(1) - 1
+    assert [i for i, n in enumerate(want) if got[i].n_links != n] == []
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     assert near_copy_classes(none).count() == 0
