@@ -1,12 +1,12 @@
-"""Search for test items inside documents: containment by size-partitioned minwise hashing.
-
-An item is short and a document may be long, so their overall similarity says
-little.  Items are partitioned by their number of shingles, and for each
-partition documents are cut into overlapping segments of matching length.
-Inside a segment, containing the item means a fair Jaccard similarity, which a
-few minwise hashes find.  A fixed-size filter of the items' hashes keeps all
-other segments from leaving their task; candidates are then joined and verified
-by exact containment of the item's shingles.
+"""Search for test items inside documents: containment by minwise hashing sized to each item.
+
+A document that holds the required share of an item's shingles lacks only a few
+of them.  So of any choice of one more than those few, it holds at least one.
+Each item is looked up by so many of its shingles, those that the fewest items
+have and among them the smallest hashes.  No document is missed that way, no
+matter how far apart it holds the parts of an item.  A fixed-size filter keeps
+all shingles that no item has from leaving their task; candidates are then
+verified by counting the item's shingles in the whole document.
 """
 
 from __future__ import annotations
@@ -17,17 +17,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bronzeline.llm.bit_filter import bit_filter
 from bronzeline.llm.minhash_dedup import distinct_shingles
-from bronzeline.llm.word_hashes import mix, seeded, sequences, words_of
+from bronzeline.llm.tables import saved
+from bronzeline.llm.word_hashes import sequences, words_of
 from bronzeline.session import ship_package
 
-_U = np.uint64
-_LEAST = 4  # log2 of the shingles in the smallest partition; items below are found by any shingle
-
 #: ASCII bytes that are neither letters nor digits stand between words, so case and punctuation don't matter.
 _BREAKS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
@@ -35,114 +33,52 @@ _BREAKS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 @dataclass(frozen=True)
 class ContainmentRule:
     words: int = 5  # words in a shingle
-    containment: float = 0.8  # least share of the item's shingles in a passage of the document
-    hashes: int = 32
-
-
-def _shingles(column: pa.Array, rule: ContainmentRule):
-    for words in words_of(pc.utf8_lower(column), _BREAKS):
-        yield words, *sequences(words, rule.words)
+    containment: float = 0.8  # least share of the item's shingles in the document
 
 
-def _sized(values: np.ndarray, hash_no, level: int) -> np.ndarray:
-    """Keys that hold the minimum, the hash that it comes from and the size partition."""
-    level_mark = _U(level * 0x9E3779B97F4A7C15 & (2**64 - 1))
-    return mix(values + level_mark + np.atleast_1d(np.asarray(hash_no, _U)) * _U(0xC2B2AE3D27D4EB4F))
-
-
-def _item_keys(rule: ContainmentRule):
+def _shingles(rule: ContainmentRule, known=None):
+    """(row, id, shingle): the distinct shingles of each text, or those of them that ``known`` may hold."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        factors = seeded(3, rule.hashes) | _U(1)
         for batch in batches:
-            for words, hashes, at in _shingles(batch.column(1), rule):
+            for words in words_of(pc.utf8_lower(batch.column(2)), _BREAKS):
+                hashes, at = sequences(words, rule.words)
+                if known is not None:
+                    held = known.value.may_hold(hashes)
+                    hashes, at = hashes[held], np.append(0, np.cumsum(held))[at]
                 hashes, at = distinct_shingles(hashes, at)
-                ids, levels, sets, keys = [], [], [], []
-                for i, (start, end) in enumerate(zip(at[:-1], at[1:])):
-                    own = hashes[start:end]
-                    if len(own):
-                        level = max(_LEAST - 1, int(len(own) - 1).bit_length())
-                        ids.append(batch.column(0)[words.first + i].as_py())
-                        levels.append(level)
-                        sets.append(own.view(np.int64))
-                        small = level < _LEAST
-                        keys.append((_sized(own, 0, 0) if small else _sized((own[:, None] * factors).min(0), np.arange(rule.hashes), level)).view(np.int64))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), pa.array(levels, pa.int32()), pa.array(sets, pa.list_(pa.int64())), pa.array(keys, pa.list_(pa.int64()))],
-                    names=["item_id", "level", "item_shingles", "keys"])
-    return run
-
-
-def _halved(minima: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Minima of pairs of neighbouring blocks within each text."""
-    counts = (np.diff(at) + 1) // 2
-    new = np.concatenate([[0], np.cumsum(counts)])
-    starts = np.repeat(at[:-1] - 2 * new[:-1], counts) + 2 * np.arange(new[-1])
-    return (np.minimum.reduceat(minima, starts, axis=1) if len(starts) else minima[:, :0]), new
-
-
-def _segments(rule: ContainmentRule, levels: list[int], known):
-    """Segments that share a key with an item, with those keys and their shingles."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        factors = seeded(3, rule.hashes) | _U(1)
-        hits = known.value.may_hold
-
-        for batch in batches:
-            for words, hashes, at in _shingles(batch.column(1), rule):
-                ids = batch.column(0).slice(words.first, len(words.counts)).to_numpy()
-                found: list[tuple[int, int, int, np.ndarray]] = []  # text, first and last shingle, keys
-                if levels and levels[0] < _LEAST and len(hashes):
-                    keys = _sized(hashes, 0, 0)
-                    hit = np.flatnonzero(hits(keys))
-                    reach = 2 << (_LEAST - 1)
-                    for i, text in zip(hit, np.searchsorted(at, hit, "right") - 1):
-                        found.append((text, max(at[text], i - reach), min(at[text + 1], i + reach), keys[i : i + 1]))
-                if levels and levels[-1] >= _LEAST and len(hashes):
-                    n = -(-np.diff(at) // (1 << _LEAST))
-                    blocks = np.concatenate([[0], np.cumsum(n)])
-                    starts = np.repeat(at[:-1] - (blocks[:-1] << _LEAST), n) + (np.arange(blocks[-1]) << _LEAST)
-                    minima = np.stack([np.minimum.reduceat(hashes * f, starts) for f in factors])
-                    for level in range(_LEAST, levels[-1] + 1):
-                        if level in levels:
-                            pair = minima.copy()
-                            inner = np.ones(minima.shape[1], bool)
-                            inner[blocks[1:][np.diff(blocks) > 0] - 1] = False  # the last block of a text has no next one
-                            follow = np.flatnonzero(inner)
-                            pair[:, follow] = np.minimum(minima[:, follow], minima[:, follow + 1])
-                            keys = _sized(pair, np.arange(rule.hashes)[:, None], level)
-                            hit = hits(keys.ravel()).reshape(keys.shape)
-                            for block in np.flatnonzero(hit.any(0)):
-                                text = np.searchsorted(blocks, block, "right") - 1
-                                start = at[text] + ((block - blocks[text]) << level)
-                                found.append((text, start, min(at[text + 1], start + (2 << level)), keys[hit[:, block], block]))
-                        minima, blocks = _halved(minima, blocks)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([ids[x[0]] for x in found], pa.int64()),
-                     pa.array([np.unique(hashes[x[1] : x[2]]).view(np.int64) for x in found], pa.list_(pa.int64())),
-                     pa.array([x[3].view(np.int64) for x in found], pa.list_(pa.int64()))],
-                    names=["doc_id", "shingles", "keys"])
+                rows = pa.array(words.first + np.repeat(np.arange(len(at) - 1), np.diff(at)))
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), pa.array(hashes.view(np.int64))],
+                                                 names=["row", "id", "shingle"])
     return run
 
 
 def contained_items(docs: DataFrame, items: DataFrame, rule: ContainmentRule = ContainmentRule()) -> DataFrame:
     """(doc_id, item_id, containment) for each item of ``items`` (item_id, text) found in ``docs`` (doc_id, text).
 
-    ``containment`` is the largest share of the item's distinct shingles inside
-    one passage of the document; pairs below the rule's are left out.  Case and
+    ``containment`` is the share of the item's distinct shingles that the
+    document holds anywhere; pairs below the rule's are left out.  Case and
     ASCII punctuation don't matter.  Items and texts with fewer words than a
-    shingle, null and empty ones included, match nothing.
+    shingle, null and empty ones included, match nothing.  Where several rows
+    share an id, each is searched by itself and the largest share is given.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    known = items.select("item_id", "text").mapInArrow(
-        _item_keys(rule), "item_id bigint, level int, item_shingles array<bigint>, keys array<bigint>")
-    known = known.where("item_id is not null")
-    keyed = known.select("item_id", "item_shingles", F.explode("keys").alias("key"))
-    levels = sorted(row[0] for row in known.select("level").distinct().collect())
-    bits = spark.sparkContext.broadcast(bit_filter(keyed.select("key")))
-    found = docs.select("doc_id", "text").mapInArrow(
-        _segments(rule, levels, bits), "doc_id bigint, shingles array<bigint>, keys array<bigint>")
-    shared = F.size(F.array_intersect("item_shingles", "shingles")) / F.size("item_shingles")
-    return (found.select("doc_id", "shingles", F.explode("keys").alias("key")).join(keyed, "key")
-            .dropDuplicates(["doc_id", "item_id", "shingles"]).select("doc_id", "item_id", shared.alias("containment"))
+
+    def shingles(texts: DataFrame, name: str, known=None) -> DataFrame:
+        numbered = texts.select(F.monotonically_increasing_id().alias("row"), F.col(name).cast("bigint"), "text")
+        return numbered.mapInArrow(_shingles(rule, known), "row bigint, id bigint, shingle bigint").withColumnsRenamed({"id": name})
+
+    sought = saved(shingles(items.where("item_id is not null"), "item_id").withColumnRenamed("row", "item"), "item-shingles")
+    bits = spark.sparkContext.broadcast(bit_filter(sought.select("shingle")))
+    held = saved(shingles(docs, "doc_id", bits), "held-shingles")
+    sizes = sought.groupBy("item", "item_id").agg(F.count("*").alias("size"))
+    common = sought.groupBy("shingle").agg(F.count("*").alias("items"))
+    place = F.row_number().over(Window.partitionBy("item").orderBy("items", "shingle"))
+    # The item's size less the place is what a document without any earlier shingle can still hold, this one included.
+    keys = saved(sought.join(common, "shingle").select("item", "shingle", place.alias("place")).join(sizes, "item")
+                 .where((F.col("size") - F.col("place") + 1) / F.col("size") >= rule.containment).select("item", "shingle"), "item-keys")
+    candidates = held.join(keys, "shingle").select("row", "item").distinct()
+    shared = candidates.join(sought, "item").join(held, ["row", "shingle"]).groupBy("row", "doc_id", "item").agg(F.count("*").alias("shared"))
+    return (shared.join(sizes, "item").select("doc_id", "item_id", (F.col("shared") / F.col("size")).alias("containment"))
             .where(F.col("containment") >= rule.containment)
             .groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment")))

@@ -111,6 +111,16 @@ def test_leaks_match_exact_containment(spark, texts):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(6, 1), (6, 2), (300, 1), (999, 1)}
 
 
+def test_leaks_with_words_inserted_are_found_wherever_they_stand(spark):
+    """Made-up items whose halves stand up to 300 words apart, at many places of a document."""
+    item = words(1, 46)
+    texts = [(i, " ".join(words(100 + i, i) + item[:23] + words(200 + i, gap) + item[23:] + words(300 + i, 40)))
+             for i, gap in enumerate([10, 20, 30, 130, 300] * 12)]
+    short = (900, " ".join(item[:36] + words(7, 50)))  # 32 of 42 shingles
+    found = contained_items(frame(spark, [*texts, short]), spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string"))
+    assert {r.doc_id: round(r.containment * 42) for r in found.collect()} == {i: 38 for i, _ in texts}
+
+
 def test_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     centre = rng.standard_normal((6, 16))
