@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bronzeline.llm.tables import saved
@@ -31,7 +31,7 @@ _FOLDED = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in range(256
 @dataclass(frozen=True)
 class KernelRule:
     per_language: int = 800  # texts learned from for each language, about; chosen by a hash of their id
-    landmarks: int = 48  # of those, for each language
+    landmarks: int = 48  # of those, for each language; all if it has fewer
     ridge: float = 1e-3
     sharpness: float = 4.0  # of the scores
     seed: int = 29
@@ -108,8 +108,8 @@ def learn_languages(docs: DataFrame, rule: KernelRule = KernelRule()) -> Languag
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, rule.per_language / n))])
     draw = F.pmod(F.xxhash64(F.lit(rule.seed), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
     sample = saved(known.withColumn("draw", draw / share[F.col("lang")]).where("draw < 1"), "languages")
-    marks = sample.where(F.col("draw") < rule.landmarks / rule.per_language).select("text", "lang")
-    marks = marks if marks.limit(1).count() else sample.select("text", "lang")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "doc_id", "text"))
+    marks = sample.withColumn("place", place).where(F.col("place") <= rule.landmarks).select("text", "lang")
     sets = [np.array(row.grams, np.int32) for row in marks.mapInArrow(_text_grams, "lang string, grams array<int>").collect()]
     grams = np.unique(np.concatenate(sets))
     held = np.zeros((len(sets), len(grams)), np.float32)

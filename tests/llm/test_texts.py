@@ -51,6 +51,18 @@ def test_languages(spark):
     assert {r.lang_pred for r in blank.collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    """Made-up languages: one with many texts and four with three each."""
+    rng = random.Random(6)
+    parts = {"xa": ["tion", "the", "ing", "and"], "xb": ["ção", "não"], "xc": ["žluť", "kůň"], "xd": ["łódź", "gęś"], "xe": ["jäär", "öö"]}
+    langs = ["xa"] * 900 + [lang for lang in parts if lang != "xa" for _ in range(6)]
+    rows = [(i, " ".join(rng.choice(parts[lang]) + rng.choice(parts[lang]) for _ in range(30)), lang) for i, lang in enumerate(langs)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    model = language.learn_languages(docs.where("doc_id < 900 or doc_id % 2 = 0"))
+    got = {r.doc_id: r.lang_pred for r in language.identify_languages(docs.where("doc_id >= 900"), model).collect()}
+    assert got == {i: lang for i, _, lang in rows if i >= 900}
+
+
 def test_page_text(spark):
     article = ("<html><head><title>t</title><style>p{}</style></head><body class='has-sidebar'><header>Site</header><nav><a>Menu</a></nav>"
                "<article><header><h1>Title &amp; more</h1></header><p>One<br>two  <b>thr</b>ee<p>Four</p><aside>Side</aside>"
