@@ -76,6 +76,15 @@ def test_page_text(spark):
     assert [got[10 + i].text for i in range(4)] == [f"Story number {i} stands alone" for i in range(4)]
 
 
+def test_menus_of_few_pages_are_found_on_a_large_host(spark):
+    """Made-up pages with half a million letters each; every two of them share their section's menu."""
+    page = ("concat('<div>Section ', id div 2, ' has news sport weather shop travel arts food</div><div>Story ', id, ' stands alone</div><div>',"
+            " id, repeat('x', 500000), '</div>')")
+    pages = spark.range(30).selectExpr("id as page_id", "'http://c.example/' || id as url", f"{page} as html")
+    got = {r.page_id: r.start for r in html_text.main_text(pages).selectExpr("page_id", "left(text, 30) as start").collect()}
+    assert got == {i: f"Story {i} stands alone\n{i}{'x' * 30}"[:30] for i in range(30)}
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(1, "http://a/1", "same"), (2, "http://a/2", "same"), (3, None, "WARC/1.1\r\nContent-Length: 5\r\n\r\nx\n\n"), (4, "http://a/4", None),
             (5, "http://a/\n5", ""), (6, "http://a/6", "é" * 1000 + "\r\n")]
