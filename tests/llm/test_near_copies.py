@@ -8,11 +8,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from bronzeline.llm.components import connected_components
 from bronzeline.llm.decontaminate import contained_items
-from bronzeline.llm.embedding_dedup import linked_vectors
+from bronzeline.llm.embedding_dedup import ProjectionRule, _neighbours, linked_vectors
 from bronzeline.llm.minhash_dedup import NearCopyRule, dart_signatures, near_copy_classes
 from bronzeline.llm.substring_dedup import remove_repeated_passages
 
@@ -143,14 +144,26 @@ def test_a_large_group_of_near_copies_hides_no_other_pair(spark):
         return cosine * start + math.sqrt(1 - cosine**2) * side / np.linalg.norm(side, axis=1, keepdims=True)
 
     centre = np.repeat(np.eye(1, 64), 3000, 0)
-    one = apart(centre[:150], 0.8)
-    vectors = np.concatenate([apart(centre, 0.99), np.stack([one, apart(one, 0.94)], 1).reshape(-1, 64)])
+    one = apart(centre[:150], 0.92)
+    vectors = np.concatenate([apart(centre, 0.999), np.stack([one, apart(one, 0.94)], 1).reshape(-1, 64)])
     rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>, label int")
     got = {r.vec_id: r for r in linked_vectors(rows).collect()}
     want = (vectors @ vectors.T >= 0.93).sum(1) - 1
     assert [i for i, n in enumerate(want) if got[i].n_links != n] == []
 
 
+def test_copies_between_two_sorted_vectors_do_not_part_them():
+    """Made-up vectors of one hash word: a linked pair with 1,000 copies of another vector in between."""
+    unit = np.zeros((1002, 4))
+    unit[1:-1, 1] = unit[[0, -1], 0] = 1
+    ids = np.arange(1002)
+    same = pa.array(np.zeros(1002, np.int64))
+    rows = pa.RecordBatch.from_arrays([same, same, same, pa.array(np.full(1002, 4)), pa.array(ids), pa.array([v.tobytes() for v in unit])],
+                                      names=["pass", "word", "label", "size", "vec_id", "vector"])
+    found = [link for batch in _neighbours(ProjectionRule())(iter([rows])) for link in zip(*(c.to_pylist() for c in batch.columns))]
+    assert (1001, 0) in found and (1000, 0) not in found
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     assert near_copy_classes(none).count() == 0
