@@ -392,10 +392,12 @@ def near_copy_classes(docs: DataFrame, rule: NearCopyRule = NearCopyRule()) -> D
     words are the same or their shingle sets reach the rule's similarity.
     Texts without a word (null, empty, white space) are never copies; texts
     shorter than a shingle link only with texts of the same words.  Repeated
-    rows of a doc_id give repeated rows.
+    rows of a doc_id give repeated rows.  Documents without a doc_id are kept
+    and have no class.
     """
     ship_package(docs.sparkSession)
-    texts = docs.select("doc_id", "text")
+    texts = docs.where("doc_id is not null").select("doc_id", "text")
+    unnamed = docs.where("doc_id is null").select(*[F.lit(None).cast("bigint").alias(c) for c in ("doc_id", "class_id")], F.lit(True).alias("kept"))
     signed = saved(texts.mapInArrow(_sign(rule), SIGNED), "signatures")
     # Documents of the same words: the smallest doc_id stands for all of them.
     worded = signed.where("n_words > 0")
@@ -410,4 +412,4 @@ def near_copy_classes(docs: DataFrame, rule: NearCopyRule = NearCopyRule()) -> D
     classes = connected_components(links)
     return (signed.select("doc_id").join(classes.withColumnRenamed("id", "doc_id"), "doc_id", "left")
             .select("doc_id", F.coalesce("component", "doc_id").alias("class_id"))
-            .withColumn("kept", F.col("doc_id") == F.col("class_id")))
+            .withColumn("kept", F.col("doc_id") == F.col("class_id")).unionByName(unnamed))

@@ -61,6 +61,12 @@ def test_near_copies_match_all_pairs(spark, texts):
     assert_classes_match_all_pairs(spark, texts, NearCopyRule())
 
 
+def test_documents_without_id_are_kept(spark):
+    text = " ".join(words(3, 60))
+    got = near_copy_classes(frame(spark, [(None, text), (1, text), (2, text), (None, None)])).collect()
+    assert sorted(map(tuple, got), key=str) == [(1, 1, True), (2, 1, False), (None, None, True), (None, None, True)]
+
+
 def assert_classes_match_all_pairs(spark, texts, rule):
     got = {r.doc_id: r.class_id for r in near_copy_classes(frame(spark, texts), rule).collect()}
     split = {i: re.findall(r"[^\x20\x09-\x0D]+", t or "") for i, t in texts}
@@ -118,8 +124,9 @@ def test_leaks_with_words_inserted_are_found_wherever_they_stand(spark):
     texts = [(i, " ".join(words(100 + i, i) + item[:23] + words(200 + i, gap) + item[23:] + words(300 + i, 40)))
              for i, gap in enumerate([10, 20, 30, 130, 300] * 12)]
     short = (900, " ".join(item[:36] + words(7, 50)))  # 32 of 42 shingles
-    found = contained_items(frame(spark, [*texts, short]), spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string"))
-    assert {r.doc_id: round(r.containment * 42) for r in found.collect()} == {i: 38 for i, _ in texts}
+    unnamed = (None, " ".join(item))
+    found = contained_items(frame(spark, [*texts, short, unnamed]), spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string"))
+    assert {r.doc_id: round(r.containment * 42) for r in found.collect()} == {None: 42, **{i: 38 for i, _ in texts}}
 
 
 def test_vectors_match_all_pairs(spark):
