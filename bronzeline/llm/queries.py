@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bronzeline.llm import (decontaminate, embedding_dedup, html_text, language, minhash_dedup, mixture, substring_dedup,
-                            toxicity, warc)
+from bronzeline.llm import (decontaminate, embedding_dedup, html_text, language, minhash_dedup, mixture, shards,
+                            substring_dedup, toxicity, warc)
 from bronzeline.session import new_checkpoint_dir
 from bronzeline.sources.tables import read_table
 
@@ -71,3 +71,12 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of its sources takes."""
     return mixture.mix_sources(read_table(spark, tables_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard of 16, and the slot in it, of every document after a shuffle; shards differ by one document at most."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = read_table(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"))
+    placed = shards.shard_rows(docs, ["doc_id", "size", "text_crc32"], 16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
