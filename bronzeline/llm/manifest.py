@@ -15,14 +15,13 @@ hashed alone.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bronzeline.llm.tables import saved
+from bronzeline.llm.tables import saved, setting
 from bronzeline.operators.ordering import global_row_number
 
 _LEVELS = 8  # in a page
@@ -142,18 +141,6 @@ def build_manifest(rows: DataFrame, group: str, order: Sequence[str]) -> Manifes
                     root and root["node"], root and bytes(root["digest"]))
 
 
-@contextmanager
-def _unlimited_recursion(spark: SparkSession) -> Iterator[None]:
-    """Every leaf is a row of the recursion, so its limit on rows must not hold."""
-    name = "spark.sql.cteRecursionRowLimit"
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, "-1")
-    try:
-        yield
-    finally:
-        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
-
-
 def climb(manifest: Manifest) -> DataFrame:
     """For each row of the manifest: its columns, subroot, siblings and folded_root (all binary).
 
@@ -162,7 +149,8 @@ def climb(manifest: Manifest) -> DataFrame:
     the row's ``claimed`` digest is its leaf.
     """
     spark = manifest.leaves.sparkSession
-    with _unlimited_recursion(spark):
+    # Every leaf is a row of the recursion, so its limit on rows must not hold.
+    with setting(spark, "spark.sql.cteRecursionRowLimit", "-1"):
         reached = spark.sql(_CLIMB, leaves=manifest.leaves, nodes=manifest.nodes, root=manifest.root_node or "")
         proofs = saved(reached.select("leaf.*", "siblings", F.col("digest").alias("folded_root")), "manifest-proofs")
     return proofs.join(manifest.subroots, "tree").drop("tree")

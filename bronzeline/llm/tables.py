@@ -2,10 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bronzeline.session import new_checkpoint_dir
 
+#: Bytes of a table that a Python worker gets at once; its memory, and Spark's beside it, follow from this.
+BATCH_BYTES = 4 << 20
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """The session setting ``name`` is ``value`` inside the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to a fresh folder under ``spark.checkpoint.dir`` and read it back.
@@ -14,5 +31,6 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """
     spark: SparkSession = df.sparkSession
     path = new_checkpoint_dir(spark, name)
-    df.write.parquet(path)
+    with setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES)):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
