@@ -51,6 +51,6 @@ def bit_filter(keys: DataFrame, log2: int = 27) -> BitFilter:
 
     out = np.zeros((1 << (log2 - _BLOCK_LOG2), 1 << (_BLOCK_LOG2 - 3)), np.uint8)
     rows = keys.mapInArrow(places, "block bigint, bit bigint").distinct().groupBy("block").applyInArrow(pack, "block bigint, bits binary")
-    for block, bits in rows.toLocalIterator():
+    for block, bits in rows.collect():
         out[block] = np.frombuffer(bits, np.uint8)
     return BitFilter(out.ravel(), log2)

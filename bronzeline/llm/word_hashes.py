@@ -95,6 +95,7 @@ def text_chunks(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tu
         to = min(to, len(wide))
         yield at, data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at]
         at = to
+    pa.default_memory_pool().release_unused()  # workers stay, idle ones too
 
 
 def words_of(column: pa.Array, breaks: np.ndarray = _WORD_BREAK, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Words]:
