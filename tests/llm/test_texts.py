@@ -7,6 +7,7 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 
 from bronzeline.llm import chat, html_text, language, mixture, toxicity, warc
 
@@ -76,6 +77,32 @@ def test_page_text(spark):
     assert [got[10 + i].text for i in range(4)] == [f"Story number {i} stands alone" for i in range(4)]
 
 
+@pytest.mark.parametrize("page, text", [  # made-up pages
+    ("<article class='post tag-search related'><p>Story</article>", "Story"),
+    ("<article data-id='ad-12'>Story</article>", "Story"),
+    ("<form id=aspnetForm><nav>Menu</nav><main><p>Story</main></form>", "Story"),
+    ("<form><div>Story</div><button>Go</button></form>", "Story"),
+    ("<article>One<section id='login-problems'>Two</section></article>", "One\nTwo"),
+    ("<article><div title='the hidden cost'>One</div><p><a title='a hidden gem'>Two</a></article>", "One\nTwo"),
+    ("<article><p class='share'>One <span class='notice'>two</span> three</article>", "One two three"),
+    ("<article>One<div class='big ad'>Buy</div><div hidden>x</div><p style='display: none'>y</p><form>Mail</form></article>", "One"),
+    ("<div class=comments><article>Reader</article></div><main>Story</main>", "Story"),
+])
+def test_markup_keeps_articles_whole(page, text):
+    assert "\n".join((found := html_text.page_blocks(page)).article or found.other or found.form) == text
+
+
+def test_near_copies_keep_the_article_they_share(spark):
+    """Made-up pages of one story that differ in their date, and others of the same host."""
+    story = " ".join(f"word{i}" for i in range(120))
+    menu = "<div>Home News Sport Weather Shop Travel Arts Food</div>"
+    rows = [(i, "http://d.example/x", f"{menu}<div>{story}</div><div>Read on day {i}</div>") for i in range(6)]
+    rows += [(10 + i, "http://d.example/y", f"{menu}<div>{' '.join(f'{i}other{j}' for j in range(40))}</div>") for i in range(3)]
+    got = {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert all(got[i] == f"{story}\nRead on day {i}" for i in range(6))
+    assert all(got[10 + i].startswith(f"{i}other0 ") for i in range(3))
+
+
 def test_menus_of_few_pages_are_found_on_a_large_host(spark):
     """Made-up pages with half a million letters each; every two of them share their section's menu."""
     page = ("concat('<div>Section ', id div 2, ' has news sport weather shop travel arts food</div><div>Story ', id, ' stands alone</div><div>',"
