@@ -2,13 +2,17 @@
 
 One function, ``apply_change_batch``, serves the one-shot batch apply and each
 streaming micro-batch.  Per table and batch it decodes the topic's records,
-conforms them to the bronze schema, keeps the winning change per key and
-writes exactly one new version of the table, after the batch's quarantine and
-consumed-offsets tables, so a complete table version means a complete batch.  Version ``n + 1`` is always
-computed from the newest version at or below ``n``, and an already complete
-version is never rewritten, so replaying a batch after a failure has no
-further effect.  Invalid frames go to a quarantine table with their bytes;
-``quarantined`` reads those of all batches.
+conforms them to the bronze schema, keeps the winning change per key and writes
+those as version ``n + 1`` of the table's change log, so a batch writes about as
+much as it changes.  The table itself is the newest full version with the
+changes since merged in (``current_state``); ``fold_changes`` writes that as the
+next full version once the changes make up a fair share of the table.
+
+The change log is written after the batch's quarantine and consumed-offsets
+tables, so its version means a complete batch.  A complete version is never
+rewritten, so replaying a batch after a failure has no further effect.  Invalid
+frames go to a quarantine table with their bytes; ``quarantined`` reads those of
+all batches.
 """
 
 from __future__ import annotations
@@ -32,6 +36,10 @@ from bronzeline.spec import TableSpec
 REJECT_REASONS = [SHORT_FRAME, BAD_MAGIC, UNKNOWN_SCHEMA, UNDECODABLE]
 QUARANTINE_NAMESPACE = "_quarantine"
 OFFSETS_NAMESPACE = "_offsets"
+CHANGES_NAMESPACE = "_changes"
+
+# Changes since the last full version, as a share of its rows, from which a stream writes the next one.
+FOLD_SHARE = 0.5
 
 
 def side_table(namespace: str, target: str) -> str:
@@ -64,8 +72,15 @@ def sequence_for(kind: str):
 
 
 def snapshot_state(bronze: DataFrame, seq_type: T.StructType) -> DataFrame:
-    """Version 0 of a bronze table: snapshot rows with no sequence, none deleted."""
-    return (bronze.withColumn(cdc.SEQ, F.lit(None).cast(seq_type))
+    """Version 0 of a bronze table: snapshot rows, none deleted.
+
+    Where source time decides, a snapshot row counts from its load time, before
+    any change of that moment; by offset every change is newer than it.
+    """
+    seq = F.lit(None)
+    if seq_type == TIME_SEQ:
+        seq = F.struct(F.unix_millis(F.col(cdc.AUDIT)), F.lit(-1), F.lit(-1))
+    return (bronze.withColumn(cdc.SEQ, seq.cast(seq_type))
             .withColumn(cdc.DELETED, F.lit(False)))
 
 
@@ -95,13 +110,43 @@ def source_schema(bronze_schema: T.StructType) -> T.StructType:
     return T.StructType([f for f in bronze_schema.fields if f.name not in drop])
 
 
+def change_log(spark: SparkSession, lake: str, target: str) -> LakeTable:
+    """The winning changes of each applied batch of ``target``; batch n is version n + 1."""
+    return LakeTable(spark, lake, side_table(CHANGES_NAMESPACE, target))
+
+
+def current_state(spark: SparkSession, lake: str, spec: TableSpec) -> DataFrame:
+    """The table with all applied changes, those since its last full version merged in as it is read."""
+    table, log = LakeTable(spark, lake, spec.target), change_log(spark, lake, spec.target)
+    base = table.latest_version()
+    later = [v for v in log.versions() if v > base]
+    if not later:
+        return table.read(base)
+    changes = log.read_all(later)
+    latest = cdc.latest_per_key(changes, spec.keys, F.col(cdc.SEQ)) if len(later) > 1 else changes
+    return cdc.merge_latest(table.read(base), latest, spec.keys)
+
+
+def fold_changes(spark: SparkSession, lake: str, spec: TableSpec, least_share: float = 0.0) -> int | None:
+    """Write the current state as the next full version, if changes make up ``least_share`` of the last one's rows.
+
+    Its number is that of the newest batch it holds.  Returns None if nothing was due.
+    """
+    table, log = LakeTable(spark, lake, spec.target), change_log(spark, lake, spec.target)
+    base = table.latest_version()
+    later = [v for v in log.versions() if v > base]
+    if not later or least_share and log.read_all(later).count() < least_share * table.read(base).count():
+        return None
+    return table.write_version(current_state(spark, lake, spec), later[-1])
+
+
 def side_rows(spark: SparkSession, lake: str, namespace: str, target: str) -> DataFrame | None:
     """Rows that all applied batches of ``target`` wrote to its side table, or None before the first.
 
     Each batch writes its own rows as one version.  A batch counts once the
-    bronze table has that version too, which is written last.
+    change log has that version too, which is written last.
     """
-    applied = set(LakeTable(spark, lake, target).versions())
+    applied = set(change_log(spark, lake, target).versions())
     side = LakeTable(spark, lake, side_table(namespace, target))
     versions = [v for v in side.versions() if v in applied]
     return side.read_all(versions) if versions else None
@@ -115,7 +160,7 @@ def quarantined(spark: SparkSession, lake: str, target: str) -> DataFrame | None
 
 def next_batch(spark: SparkSession, lake: str, specs: Sequence[TableSpec]) -> int:
     """Id of the batch after all that ``specs``' tables have seen (batch n makes version n + 1)."""
-    return max([LakeTable(spark, lake, s.target).latest_version() or 0 for s in specs if s.keyed], default=0)
+    return max([change_log(spark, lake, s.target).latest_version() or 0 for s in specs if s.keyed], default=0)
 
 
 def unread_records(spark: SparkSession, lake: str, records: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
@@ -154,7 +199,7 @@ def _apply_table(spark: SparkSession, lake: str, records: DataFrame, batch_id: i
                  registry: dict[int, str], layouts: dict[str, TopicLayout], sequence_kind: str,
                  n: int) -> TableResult:
     """Apply one table's share of a batch; see ``apply_change_batch``."""
-    table = LakeTable(spark, lake, spec.target)
+    log = change_log(spark, lake, spec.target)
     if n == 0:
         return TableResult(spec.topic, spec.target, "skipped", 0)
     if not spec.keyed:
@@ -162,14 +207,11 @@ def _apply_table(spark: SparkSession, lake: str, records: DataFrame, batch_id: i
             spec.topic, spec.target, "refused", n,
             error=f"topic {spec.topic}: table {spec.source} has no primary key, "
                   "so its changes cannot be applied by key")
-    if batch_id + 1 in table.versions():
+    if batch_id + 1 in log.versions():
         return TableResult(spec.topic, spec.target, "already_applied", n, batch_id + 1)
-    base = table.latest_version(at_most=batch_id)
-    state = table.read(base)
-    target = source_schema(state.schema)
+    target = source_schema(LakeTable(spark, lake, spec.target).schema())
     decoded = decode_topic(records, registry, layouts[spec.topic])
     decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
-    latest = None
     try:
         LakeTable(spark, lake, side_table(QUARANTINE_NAMESPACE, spec.target)).write_version(
             quarantine_rows(decoded).withColumn("batch_id", F.lit(batch_id).cast("long")),
@@ -179,14 +221,8 @@ def _apply_table(spark: SparkSession, lake: str, records: DataFrame, batch_id: i
                     .withColumn("batch_id", F.lit(batch_id).cast("long")))
         LakeTable(spark, lake, side_table(OFFSETS_NAMESPACE, spec.target)).write_version(
             consumed, batch_id + 1)
-        # The winners feed three joins of the merge: compute them once.
-        latest = winning_changes(decoded, layouts[spec.topic], target, spec, sequence_kind)
-        latest = latest.persist(StorageLevel.MEMORY_AND_DISK)
-        merged = cdc.merge_latest(state, latest, spec.keys)
-        # The table's version is written last: it marks the batch as applied.
-        version = table.write_version(merged, batch_id + 1)
+        # The changes are written last: they mark the batch as applied.
+        version = log.write_version(winning_changes(decoded, layouts[spec.topic], target, spec, sequence_kind), batch_id + 1)
     finally:
-        if latest is not None:
-            latest.unpersist()
         decoded.unpersist()
     return TableResult(spec.topic, spec.target, "applied", n, version)

@@ -123,7 +123,7 @@ def latest_per_key(changes: DataFrame, keys: Sequence[str], sequence: Column | N
     group to a single task.  Exact copies of a message are harmless here.
     """
     seq = offset_sequence() if sequence is None else sequence
-    payload = [c for c in changes.columns if c not in keys]
+    payload = [c for c in changes.columns if c not in keys and c != SEQ]
     packed = F.struct(seq.alias(SEQ), *[q(c) for c in payload])
     return (changes.groupBy(*[q(k) for k in keys])
             .agg(F.max(packed).alias("_w"))
@@ -151,8 +151,8 @@ def merge_latest(state: DataFrame, latest: DataFrame, keys: Sequence[str],
                  keep_markers: bool = True) -> DataFrame:
     """Merge one row per key of winning changes into the bronze state.
 
-    A change replaces the stored row when the stored row has no sequence
-    (snapshot rows) or a smaller one, so replaying a batch, or a late older
+    A change replaces the stored row when the stored row has no sequence (a
+    snapshot row where offsets decide) or a smaller one, so replaying a batch, or a late older
     change, changes nothing.  A winning delete leaves a marker row holding its
     sequence, so an older update arriving later cannot bring the row back.
     Matched keys take the whole new row (nulls included); unmatched are added.

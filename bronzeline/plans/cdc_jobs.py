@@ -19,11 +19,11 @@ from bronzeline.functions import temporal
 from bronzeline.functions.keys import surrogate_key
 from bronzeline.operators import cdc
 from bronzeline.operators.apply import (OFFSET_SEQ, REJECT_REASONS, TIME_SEQ, apply_change_batch,
-                                        next_batch, rejects, snapshot_state, unread_records,
+                                        fold_changes, next_batch, rejects, snapshot_state, unread_records,
                                         winning_changes)
 from bronzeline.plans.store import (LOAD_TIME, STORE_TABLES, TB_COMPOSITE_KEY, TB_LOWER,
                                     snapshot_bronze, source_rows, write_snapshot_states)
-from bronzeline.session import new_run_dir
+from bronzeline.session import new_run_dir, run_concurrently
 from bronzeline.sinks.lake import LakeTable
 from bronzeline.sources import changes as ch
 from bronzeline.sources.json_changes import decode_json_topic
@@ -250,6 +250,7 @@ def run_batch_apply(spark: SparkSession, tables_dir: str, lake: str, specs=STORE
     for r in results:
         if r.error:
             log.warning("change apply refused: %s", r.error)
+    run_concurrently([lambda spec=spec: fold_changes(spark, lake, spec) for spec in specs if spec.keyed])
     return results
 
 
