@@ -66,7 +66,8 @@ def decode_messages(tables_dir, topic):
         broker = r["timestamp"] if r["timestamp"].tzinfo else r["timestamp"].replace(tzinfo=UTC)
         out.append({"partition": r["partition"], "offset": r["offset"], "op": env["op"],
                     "broker_ms": micros(broker) // 1000,
-                    "ts_ms": env["ts_ms"], "key": key, "image": image})
+                    "ts_ms": env["ts_ms"], "key": key, "image": image,
+                    "before": env["before"], "after": env["after"], "bytes": (r["key"], v)})
     return out
 
 
