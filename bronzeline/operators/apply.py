@@ -26,11 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bronzeline.functions.temporal import event_time
 from bronzeline.operators import cdc
 from bronzeline.session import run_concurrently
 from bronzeline.sinks.lake import LakeTable
 from bronzeline.sources.changes import (BAD_MAGIC, RECORD_ID, SHORT_FRAME, UNDECODABLE, UNKNOWN_SCHEMA,
-                                        TopicLayout, decode_topic)
+                                        TopicLayout, decode_topic, distinct_records)
+from bronzeline.sources.json_changes import decode_json_topic
 from bronzeline.spec import TableSpec
 
 REJECT_REASONS = [SHORT_FRAME, BAD_MAGIC, UNKNOWN_SCHEMA, UNDECODABLE]
@@ -123,6 +125,8 @@ def current_state(spark: SparkSession, lake: str, spec: TableSpec) -> DataFrame:
     if not later:
         return table.read(base)
     changes = log.read_all(later)
+    if not spec.keyed:
+        return table.read(base).unionByName(changes)
     latest = cdc.latest_per_key(changes, spec.keys, F.col(cdc.SEQ)) if len(later) > 1 else changes
     return cdc.merge_latest(table.read(base), latest, spec.keys)
 
@@ -135,7 +139,7 @@ def fold_changes(spark: SparkSession, lake: str, spec: TableSpec, least_share: f
     table, log = LakeTable(spark, lake, spec.target), change_log(spark, lake, spec.target)
     base = table.latest_version()
     later = [v for v in log.versions() if v > base]
-    if not later or least_share and log.read_all(later).count() < least_share * table.read(base).count():
+    if not later or least_share > 0 and log.read_all(later).count() < least_share * table.read(base).count():
         return None
     return table.write_version(current_state(spark, lake, spec), later[-1])
 
@@ -160,12 +164,12 @@ def quarantined(spark: SparkSession, lake: str, target: str) -> DataFrame | None
 
 def next_batch(spark: SparkSession, lake: str, specs: Sequence[TableSpec]) -> int:
     """Id of the batch after all that ``specs``' tables have seen (batch n makes version n + 1)."""
-    return max([change_log(spark, lake, s.target).latest_version() or 0 for s in specs if s.keyed], default=0)
+    return max([change_log(spark, lake, s.target).latest_version() or 0 for s in specs], default=0)
 
 
 def unread_records(spark: SparkSession, lake: str, records: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """``records`` past the offsets that earlier batches stored, per topic and partition."""
-    stored = [side_rows(spark, lake, OFFSETS_NAMESPACE, s.target) for s in specs if s.keyed]
+    stored = [side_rows(spark, lake, OFFSETS_NAMESPACE, s.target) for s in specs]
     stored = [s for s in stored if s is not None]
     if not stored:
         return records
@@ -175,6 +179,43 @@ def unread_records(spark: SparkSession, lake: str, records: DataFrame, specs: Se
             .where(F.col("_seen").isNull() | (F.col("offset") > F.col("_seen"))).select(*records.columns))
 
 
+def _write_offsets(spark: SparkSession, lake: str, records: DataFrame, batch_id: int, target: str) -> None:
+    """Store how far each partition is consumed, so that a later run starts there."""
+    consumed = (records.groupBy("topic", "partition").agg(F.max("offset").alias("max_offset"), F.count("*").alias("records"))
+                .withColumn("batch_id", F.lit(batch_id).cast("long")))
+    LakeTable(spark, lake, side_table(OFFSETS_NAMESPACE, target)).write_version(consumed, batch_id + 1)
+
+
+def apply_inserts(spark: SparkSession, lake: str, records: DataFrame, batch_id: int, spec: TableSpec) -> TableResult:
+    """Add the captured inserts of a table without a key, as batch ``batch_id``.
+
+    Without a key, rows have no identity but their message: each message adds
+    its row once, whatever else looks the same.  What is no insert with an
+    after image changes nothing and goes to the quarantine table with its
+    reason; null values are ignored.
+    """
+    records = records.where(F.col("topic") == spec.topic)
+    n, log = records.count(), change_log(spark, lake, spec.target)
+    if n == 0:
+        return TableResult(spec.topic, spec.target, "skipped", 0)
+    if batch_id + 1 in log.versions():
+        return TableResult(spec.topic, spec.target, "already_applied", n, batch_id + 1)
+    target = source_schema(LakeTable(spark, lake, spec.target).schema())
+    decoded = decode_json_topic(distinct_records(records.where("value is not null")), target, spec.zone)
+    decoded = decoded.withColumn("reason", F.when(F.col("op").isNull(), "not_an_envelope").when(F.col("op") != "c", "not_an_insert")
+                                 .when(~F.col("has_image"), "no_after_image")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejected = decoded.where("reason is not null").select(F.lit(spec.topic).alias("topic"), "partition", "offset", "reason",
+                                                              F.lit(batch_id).cast("long").alias("batch_id"))
+        LakeTable(spark, lake, side_table(QUARANTINE_NAMESPACE, spec.target)).write_version(rejected, batch_id + 1)
+        _write_offsets(spark, lake, records, batch_id, spec.target)
+        added = decoded.where("reason is null").select(*[cdc.q(c) for c in target.fieldNames()], event_time(F.col("ts_ms")).alias(cdc.AUDIT))
+        version = log.write_version(added, batch_id + 1)
+    finally:
+        decoded.unpersist()
+    return TableResult(spec.topic, spec.target, "applied", n, version)
+
+
 def apply_change_batch(spark: SparkSession, lake: str, records: DataFrame, batch_id: int,
                        specs: Sequence[TableSpec], registry: dict[int, str],
                        layouts: dict[str, TopicLayout], sequence_kind: str = "offset",
@@ -216,11 +257,7 @@ def _apply_table(spark: SparkSession, lake: str, records: DataFrame, batch_id: i
         LakeTable(spark, lake, side_table(QUARANTINE_NAMESPACE, spec.target)).write_version(
             quarantine_rows(decoded).withColumn("batch_id", F.lit(batch_id).cast("long")),
             batch_id + 1)
-        consumed = (decoded.groupBy("topic", "partition")
-                    .agg(F.max("offset").alias("max_offset"), F.count("*").alias("records"))
-                    .withColumn("batch_id", F.lit(batch_id).cast("long")))
-        LakeTable(spark, lake, side_table(OFFSETS_NAMESPACE, spec.target)).write_version(
-            consumed, batch_id + 1)
+        _write_offsets(spark, lake, decoded, batch_id, spec.target)
         # The changes are written last: they mark the batch as applied.
         version = log.write_version(winning_changes(decoded, layouts[spec.topic], target, spec, sequence_kind), batch_id + 1)
     finally:

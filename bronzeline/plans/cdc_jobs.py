@@ -18,10 +18,10 @@ from pyspark.sql import types as T
 from bronzeline.functions import temporal
 from bronzeline.functions.keys import surrogate_key
 from bronzeline.operators import cdc
-from bronzeline.operators.apply import (OFFSET_SEQ, REJECT_REASONS, TIME_SEQ, apply_change_batch,
+from bronzeline.operators.apply import (OFFSET_SEQ, REJECT_REASONS, TIME_SEQ, apply_change_batch, apply_inserts,
                                         fold_changes, next_batch, rejects, snapshot_state, unread_records,
                                         winning_changes)
-from bronzeline.plans.store import (LOAD_TIME, STORE_TABLES, TB_COMPOSITE_KEY, TB_LOWER,
+from bronzeline.plans.store import (LOAD_TIME, STORE_TABLES, TB_COMPOSITE_KEY, TB_LOWER, TB_NOKEY,
                                     snapshot_bronze, source_rows, write_snapshot_states)
 from bronzeline.session import new_run_dir, run_concurrently
 from bronzeline.sinks.lake import LakeTable
@@ -265,6 +265,24 @@ def cdc_batch_apply(spark: SparkSession, tables_dir: str, load_time: str = LOAD_
     return bronze_table(spark, lake, TB_LOWER.target)
 
 
+def run_keyless_apply(spark: SparkSession, tables_dir: str, lake: str, spec=TB_NOKEY, load_time: str = LOAD_TIME):
+    """Snapshot a table without a key if the lake lacks it, then add the inserts not applied yet."""
+    table = LakeTable(spark, lake, spec.target)
+    if not table.exists():
+        table.write_version(snapshot_bronze(spark, tables_dir, spec, load_time), 0)
+    records = unread_records(spark, lake, _records(spark, tables_dir), [spec])
+    result = apply_inserts(spark, lake, records, next_batch(spark, lake, [spec]), spec)
+    fold_changes(spark, lake, spec)
+    return result
+
+
+def keyless_apply(spark: SparkSession, tables_dir: str, load_time: str = LOAD_TIME) -> DataFrame:
+    """Bronze tb_nokey with the inserts captured since its snapshot; identical rows stay separate."""
+    lake = new_run_dir(spark, "keyless_apply")
+    run_keyless_apply(spark, tables_dir, lake, TB_NOKEY, load_time)
+    return LakeTable(spark, lake, TB_NOKEY.target).read()
+
+
 def guarded_cdc_apply(spark: SparkSession, tables_dir: str, load_time: str = LOAD_TIME) -> DataFrame:
     """Bronze tb_lower where the change with the latest source time wins per key."""
     lake = new_run_dir(spark, "guarded_cdc_apply")

@@ -60,7 +60,7 @@ def image_layout(schema_texts: list[str]) -> tuple[T.StructType, dict[str, str |
 
 def decode_json_topic(records: DataFrame, target: T.StructType,
                       zone: str = DEFAULT_SOURCE_ZONE) -> DataFrame:
-    """Decode JSON change records onto ``target``'s columns plus op and ts_ms.
+    """Decode JSON change records onto ``target``'s columns plus op, ts_ms and whether there is an image.
 
     The image is ``before`` for deletes, else ``after``.  JSON nulls and
     missing fields give null; dates and wall-clock timestamps are decoded by
@@ -90,4 +90,4 @@ def decode_json_topic(records: DataFrame, target: T.StructType,
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return parsed.select("partition", "offset", F.col("p.op").alias("op"),
-                         F.col("p.ts_ms").alias("ts_ms"), *cols)
+                         F.col("p.ts_ms").alias("ts_ms"), img.isNotNull().alias("has_image"), *cols)

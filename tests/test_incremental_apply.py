@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bronzeline.functions.types import wider_type
-from bronzeline.operators.apply import quarantined
+from bronzeline.operators.apply import (QUARANTINE_NAMESPACE, apply_change_batch, change_log, current_state, fold_changes,
+                                        quarantined, side_rows)
 from bronzeline.plans import cdc_jobs, stream_jobs
-from bronzeline.plans.store import TB_COMPOSITE_KEY, TB_LOWER
+from bronzeline.plans.store import TB_COMPOSITE_KEY, TB_LOWER, TB_NOKEY
 from bronzeline.session import new_checkpoint_dir
 from bronzeline.sinks.lake import LakeTable
 from bronzeline.sources import changes as ch
@@ -87,3 +88,43 @@ def test_wider_type():
     assert wider_type(T.DecimalType(5, 2), T.DecimalType(6, 1), "f") == T.DecimalType(7, 2)
     with pytest.raises(ValueError, match="field x changes"):
         wider_type(T.StringType(), T.LongType(), "field x")
+
+
+def test_a_batch_writes_its_changes_and_not_the_table(spark, mid_dir, tmp_path):
+    run = str(tmp_path)
+    stream_jobs._land(spark, mid_dir, run, 500)
+    applier = stream_jobs._applier(spark, mid_dir, f"{run}/lake")
+    batches = [spark.read.schema(ch.CHANGE_RECORD_SCHEMA).parquet(f) for f in sorted(map(str, (tmp_path / "landing").rglob("*.parquet")))]
+    for number, batch in enumerate(batches[:3]):
+        apply_change_batch(spark, f"{run}/lake", batch, number, [TB_LOWER], applier.registry, applier.layouts)
+    log = change_log(spark, f"{run}/lake", TB_LOWER.target)
+    assert log.versions() == [1, 2, 3] and LakeTable(spark, f"{run}/lake", TB_LOWER.target).versions() == [0]
+    assert all(log.read(v).count() <= 500 for v in log.versions())
+    # Read with its changes merged in, the table is what writing it in full gives.
+    merged = rows(current_state(spark, f"{run}/lake", TB_LOWER))
+    assert fold_changes(spark, f"{run}/lake", TB_LOWER, 100.0) is None
+    assert fold_changes(spark, f"{run}/lake", TB_LOWER) == 3 and fold_changes(spark, f"{run}/lake", TB_LOWER) is None
+    assert rows(LakeTable(spark, f"{run}/lake", TB_LOWER.target).read()) == merged
+
+
+def test_inserts_without_a_key_are_added_once(spark, mid_dir, tmp_path):
+    lake, log = str(tmp_path / "lake"), read_table(spark, mid_dir, "change_records")
+    source = read_table(spark, mid_dir, "tb_nokey")
+    inserts = cdc_jobs.json_decode(spark, mid_dir).where("op = 'c'")
+    got = cdc_jobs.keyless_apply(spark, mid_dir).drop("last_applied_date")
+    want = source.unionByName(inserts.select(source.columns))
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+    # Made-up messages after the last one: a delete, no envelope, no image, a null value, and an insert seen before.
+    last = log.where(F.col("topic") == TB_NOKEY.topic).orderBy(F.desc("offset")).first()
+    values = [last.value.replace(b'"op":"c"', b'"op":"d"').replace(b'"op": "c"', b'"op": "d"'), b"no json", b'{"payload": {"op": "c", "after": null, "ts_ms": 1}}', None, last.value]
+    more = spark.createDataFrame([{**last.asDict(), "offset": last.offset + 1 + i, "value": v} for i, v in enumerate(values)], log.schema)
+    grown = tmp_path / "grown"
+    log.unionByName(more).write.parquet(f"{grown}/change_records.parquet")
+    source.write.parquet(f"{grown}/tb_nokey.parquet")
+    counts = [(cdc_jobs.run_keyless_apply(spark, tables, lake).status, LakeTable(spark, lake, TB_NOKEY.target).read().count())
+              for tables in (mid_dir, mid_dir, str(grown))]
+    n = want.count()
+    assert counts == [("applied", n), ("skipped", n), ("applied", n + 1)]
+    rejected = side_rows(spark, lake, QUARANTINE_NAMESPACE, TB_NOKEY.target).where(F.col("offset") > last.offset)
+    assert {r.offset - last.offset: r.reason for r in rejected.collect()} == {1: "not_an_insert", 2: "not_an_envelope", 3: "no_after_image"}
