@@ -207,10 +207,11 @@ def linked_vectors(vectors: DataFrame, rule: ProjectionRule = ProjectionRule())
     rule's.  ``n_links`` counts the vectors that a vector is linked to within its
     component, ``component_id`` is the smallest vec_id that it reaches, itself
     included, and ``kept`` marks that vector.  Vectors that are null, empty,
-    zero, not finite or without a label stay alone.  vec_id identifies a row.
+    zero, not finite or without a label stay alone, and so do those without a
+    vec_id, which have no component.  vec_id identifies a row.
     """
     ship_package(vectors.sparkSession)
-    usable = saved(vectors.select("vec_id", "embedding", F.col("label").cast("bigint").alias("label"))
+    usable = saved(vectors.where("vec_id is not null").select("vec_id", "embedding", F.col("label").cast("bigint").alias("label"))
                    .mapInArrow(_usable, "label bigint, size int, vec_id bigint, vector binary"), "vectors")
     sizes = saved(usable.groupBy("label", "size").agg(F.count("*").alias("rows")), "label-sizes")
     draw = F.pmod(F.xxhash64(F.lit(rule.seed), "vec_id"), F.lit(1 << 30)) / float(1 << 30)
@@ -241,4 +242,4 @@ def linked_vectors(vectors: DataFrame, rule: ProjectionRule = ProjectionRule())
     return (vectors.select("vec_id").join(linked, "vec_id", "left")
             .select("vec_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_links"),
                     F.coalesce("component", "vec_id").alias("component_id"))
-            .withColumn("kept", F.col("vec_id") == F.col("component_id")))
+            .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))

@@ -150,13 +150,13 @@ def _repeated_runs(rule: PassageRule, log2: int, sketch):
                 at = np.flatnonzero(often)
                 ends = np.concatenate([[0], np.cumsum(runs.count[at])])
                 inside = np.arange(ends[-1]) + np.repeat(runs.first[at] - ends[:-1], runs.count[at])
-                ids = batch.column(0).slice(words.first, len(words.counts))
+                owner = pa.array(words.first + runs.owner[at])
                 yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(runs.owner[at])), pa.array(runs.start[at].astype(np.int32)),
+                    [batch.column(0).take(owner), batch.column(2).take(owner), pa.array(runs.start[at].astype(np.int32)),
                      pa.array(runs.count[at].astype(np.int32)), pa.array(runs.anchor[at].view(np.int64)),
                      pa.array(runs.whole[at].view(np.int64)),
                      pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(runs.window[inside].view(np.int64)))],
-                    names=["doc_id", "start", "count", "anchor", "whole", "windows"])
+                    names=["doc_id", "version", "start", "count", "anchor", "whole", "windows"])
     return run
 
 
@@ -207,25 +207,28 @@ def _sketch(texts: DataFrame, rule: PassageRule):
 
 
 def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
-    """(doc_id, start, count): ``count`` windows from word ``start`` on that a smaller doc_id also holds."""
-    texts = docs.select("doc_id", "text")
+    """(doc_id, version, start, count): ``count`` windows from word ``start`` on that a smaller doc_id also holds.
+
+    ``version`` is the hash of the text, which tells rows apart that share a doc_id.
+    """
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
     sketch, log2 = _sketch(texts, rule)
     runs = saved(texts.mapInArrow(_repeated_runs(rule, log2, sketch),
-                                  "doc_id bigint, start int, count int, anchor bigint, whole bigint, windows array<bigint>"), "runs")
+                                  "doc_id bigint, version bigint, start int, count int, anchor bigint, whole bigint, windows array<bigint>"), "runs")
     # Whole runs: all but those of the smallest doc_id repeat an earlier document.
     key = ["anchor", "whole", "count"]
     first = saved(runs.groupBy(*key).agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("last")), "first-runs")
     marked = runs.drop("windows").join(first.where("earliest < last").drop("last"), key)
-    later = marked.where("doc_id > earliest").select("doc_id", "start", "count")
+    later = marked.where("doc_id > earliest").select("doc_id", "version", "start", "count")
     # What is left may share single windows with runs of the same anchor that begin or end elsewhere.
     mixed = first.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     wanted = saved(first.join(mixed, "anchor", "left_semi").drop("last"), "mixed-runs")
     firsts = runs.join(wanted, key).where("doc_id = earliest")
-    windows = saved(firsts.select("doc_id", "anchor", "start", F.posexplode("windows").alias("i", "w"))
-                    .select("doc_id", "anchor", "w", (F.col("start") + F.col("i")).alias("start")), "windows")
+    windows = saved(firsts.select("doc_id", "version", "anchor", "start", F.posexplode("windows").alias("i", "w"))
+                    .select("doc_id", "version", "anchor", "w", (F.col("start") + F.col("i")).alias("start")), "windows")
     earliest = windows.groupBy("anchor", "w").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("last")).where("earliest < last").drop("last")
     single = (windows.join(earliest, ["anchor", "w"]).where("doc_id > earliest")
-              .select("doc_id", F.col("start").cast("int").alias("start"), F.lit(1).alias("count")))
+              .select("doc_id", "version", F.col("start").cast("int").alias("start"), F.lit(1).alias("count")))
     return later.unionByName(single)
 
 
@@ -239,13 +242,15 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule(),
     the text as it was if nothing is removed, else the kept words joined by one
     space; ``kept_sha256`` is the digest of the joined words in either case.
     Null texts have no words and give an empty text; texts shorter than a window
-    lose nothing.
+    lose nothing.  Rows that share a doc_id lose nothing to each other, rows
+    without one nothing at all.
     """
     ship_package(docs.sparkSession)
-    found = repeated_passages(docs, rule).groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("found"))
-    spans = found.select("doc_id", F.col("found.start").alias("starts"), F.col("found.count").alias("counts"))
+    found = repeated_passages(docs, rule).groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "count")).alias("found"))
+    spans = found.select("doc_id", "version", F.col("found.start").alias("starts"), F.col("found.count").alias("counts"))
     carried = [F.struct(*[F.col(f"`{c}`") for c in carry]).alias("carried")] if carry else []
     rows = docs.select("doc_id", "text", *carried)
-    joined = rows.join(spans.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "starts", "counts", *rows.columns[2:])
+    versions = rows.withColumn("version", F.xxhash64("text"))
+    joined = versions.join(spans.hint("shuffle_hash"), ["doc_id", "version"], "left").select("doc_id", "text", "starts", "counts", *rows.columns[2:])
     schema = T.StructType.fromDDL("doc_id bigint, n_words bigint, n_removed bigint, kept_text string, kept_sha256 string")
     return joined.mapInArrow(_cut(rule.window), T.StructType([*schema.fields, *rows.schema.fields[2:]]))

@@ -52,12 +52,16 @@ def write_archives(pages: DataFrame, path: str, date: str = "2026-01-01T00:00:00
     """Write one record per row of ``pages`` (page_id, url, html) under ``path``, each payload once.
 
     A null html is an empty payload and a null url names the record itself.
+    Rows without a page_id are responses without a record id; rows that share a
+    page_id and payload are written alike.
     """
     def line(name: str, value: Column) -> Column:
         return F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
 
-    resolved = saved(resolve_revisits(pages, min_bytes), "resolved")
-    records = pages.select("page_id", "url", "html").join(resolved.hint("shuffle_hash"), "page_id")
+    # Only the revisits are joined: pages stay where they are as long as those few fit a broadcast.
+    revisits = resolve_revisits(pages, min_bytes).where("original_id is not null").dropDuplicates(["page_id", "payload_digest"])
+    digest = base32_sha1(F.coalesce("html", F.lit("")).cast("binary")).alias("payload_digest")
+    records = pages.select("page_id", "url", "html", digest).join(saved(revisits, "revisits"), ["page_id", "payload_digest"], "left")
     revisit = F.col("original_id").isNotNull()
     body = F.when(revisit, F.lit("")).otherwise(F.coalesce("html", F.lit("")))
     one_line = F.regexp_replace(F.coalesce("url", F.concat(F.lit(_RECORD_URI), "page_id")), r"\s", "%20")
@@ -146,12 +150,13 @@ def archived_pages(records: DataFrame) -> DataFrame:
     Revisits get the size of the response that they refer to.
     """
     def page(c: str) -> Column:
-        return F.substring_index(c, ":", -1).cast("bigint")
+        return F.substring_index(c, ":", -1).try_cast("bigint")
 
     found = saved(records.select(page("record_id").alias("page_id"), "record_type", page("refers_to").alias("refers_to"),
                                  F.coalesce("payload_digest", "named_digest").alias("payload_digest"), "payload_bytes"), "records")
-    originals = found.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("original_bytes"))
-    revisits = found.where("record_type = 'revisit'").join(originals, "refers_to")
+    originals = found.where("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to"), "payload_digest").agg(
+        F.max("payload_bytes").alias("original_bytes"))
+    revisits = found.where("record_type = 'revisit'").join(originals, ["refers_to", "payload_digest"])
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return (found.where("record_type <> 'revisit'").select(*columns)
             .unionByName(revisits.withColumn("payload_bytes", F.col("original_bytes")).select(*columns)))
