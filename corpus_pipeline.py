@@ -45,9 +45,15 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents that the mix takes, each once, with the number of times it is taken."""
-    mix = mixture.mix_sources(docs).where("taken > 0").select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("repeats"))
-    return docs.join(saved(mix, "mix").hint("shuffle_hash"), "doc_id")
+    """The documents that the mix takes, each once, with the number of times it is taken.
+
+    A column ``repeats`` of the documents is replaced.  Rows that share a
+    doc_id, or lack one, are taken as often as the most taken of them.
+    """
+    mix = mixture.mix_sources(docs).where("taken > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(
+        F.max(F.col("taken") / F.col("size")).cast("int").alias("repeats"))
+    taken = saved(mix, "mix").hint("shuffle_hash")
+    return docs.drop("repeats").join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id"))).drop("taken_id")
 
 
 STAGES = [
