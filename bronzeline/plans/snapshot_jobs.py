@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bronzeline.operators import cdc
+from bronzeline.operators.ranges import balanced_ranges as split_ranges
 from bronzeline.plans.store import LOAD_TIME, STORE_TABLES, TB_COMPOSITE_KEY, TB_LOWER, TB_NOKEY, load_time_col
 from bronzeline.session import new_run_dir, run_concurrently
 from bronzeline.sinks.files import write_dated_layout
@@ -177,6 +179,17 @@ def dated_file_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dated_folder_summary(spark, root)
 
 
+#: Source tables and the columns that their parallel reads are split on.
+SPLIT_COLUMNS = (("tb_lower", "id"), ("tb_lower", "create_datetime"), ("tb_composite_key", "DATE1"))
+
+
+def balanced_ranges(spark: SparkSession, tables_dir: str, ranges: int = DEFAULT_PARTITIONS, split_columns=SPLIT_COLUMNS) -> DataFrame:
+    """Ranges of about equal size for parallel reads of the source tables, whatever the type and skew of the split column."""
+    plans = [split_ranges(read_table(spark, tables_dir, table), column, ranges).select(
+        F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "*") for table, column in split_columns]
+    return reduce(DataFrame.unionByName, plans)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 JDBC_TABLE_SCAN_SQL = "SELECT * FROM tb_lower"
