@@ -13,6 +13,23 @@ def _as_text(value: Column, dtype: T.DataType) -> Column:
     return F.date_format(value, "yyyy-MM-dd HH:mm:ss.SSSSSS") if isinstance(dtype, T.TimestampType) else value.cast("string")
 
 
+def range_bounds(table: DataFrame, column: str, ranges: int) -> list:
+    """At most ``ranges`` - 1 rising values of ``column``, near its quantiles and above its smallest value."""
+    if ranges < 2:
+        return []
+    value = F.col(f"`{column}`")
+    found = table.agg(F.min(value).alias("least"), F.percentile_approx(value, [i / ranges for i in range(1, ranges)], _ACCURACY).alias("bounds"))
+    # The smallest value is no bound: nothing would come before it.
+    return found.select(F.array_sort(F.array_distinct(F.filter("bounds", lambda b: b > F.col("least")))).alias("b")).first()["b"] or []
+
+
+def range_number(table: DataFrame, column: str, bounds: list) -> Column:
+    """The range of each row from 1 on; nulls belong to the first."""
+    dtype, value = table.schema[column].dataType, F.col(f"`{column}`")
+    listed = F.array(*[F.lit(b).cast(dtype) for b in bounds]).cast(T.ArrayType(dtype))
+    return F.when(value.isNull(), 1).otherwise(F.size(F.filter(listed, lambda b: b <= value)) + 1)
+
+
 def balanced_ranges(table: DataFrame, column: str, ranges: int = 20) -> DataFrame:
     """(range_no, lower_bound, upper_bound, row_count) of at most ``ranges`` ranges that hold every row of ``table`` once.
 
@@ -22,18 +39,12 @@ def balanced_ranges(table: DataFrame, column: str, ranges: int = 20) -> DataFram
     one.  Rows with a null belong to the first range; an empty table has one
     range without rows.  Only the bounds reach the Spark driver.
     """
-    dtype, value = table.schema[column].dataType, F.col(f"`{column}`")
-    shares = [i / ranges for i in range(1, ranges)]
-    found = table.agg(F.min(value).alias("least"), F.percentile_approx(value, shares, _ACCURACY).alias("bounds")) if shares else None
-    # The smallest value is no bound: nothing would come before it.
-    bounds = [] if found is None else found.select(
-        F.array_sort(F.array_distinct(F.filter("bounds", lambda b: b > F.col("least")))).alias("b")).first()["b"] or []
+    dtype = table.schema[column].dataType
+    bounds = range_bounds(table, column, ranges)
     spark = table.sparkSession
     edges = spark.createDataFrame([(i + 1, a, b) for i, (a, b) in enumerate(zip([None, *bounds], [*bounds, None]))],
                                   T.StructType([T.StructField("range_no", T.IntegerType()), T.StructField("low", dtype), T.StructField("high", dtype)]))
-    listed = F.array(*[F.lit(b).cast(dtype) for b in bounds]).cast(T.ArrayType(dtype))
-    number = F.when(value.isNull(), 1).otherwise(F.size(F.filter(listed, lambda b: b <= value)) + 1)
-    counts = table.groupBy(number.alias("range_no")).agg(F.count("*").alias("row_count"))
+    counts = table.groupBy(range_number(table, column, bounds).alias("range_no")).agg(F.count("*").alias("row_count"))
     return edges.join(counts, "range_no", "left").select(
         "range_no", _as_text(F.col("low"), dtype).alias("lower_bound"), _as_text(F.col("high"), dtype).alias("upper_bound"),
         F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))

@@ -50,6 +50,18 @@ def asof_fill(df: DataFrame, keys: Sequence[str], ts: str, value: str, out: str,
             .drop(b, "_local", "_carry"))
 
 
+def next_time(df: DataFrame, keys: Sequence[str], ts: str, out: str,
+              bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Add ``out``: the time of the series' next row, null for its last; times are distinct in a series."""
+    b = "_bucket"
+    x = df.withColumn(b, _bucket(ts, bucket_seconds))
+    following = F.lead("_first").over(Window.partitionBy(*keys).orderBy(b))
+    summary = x.groupBy(*keys, b).agg(F.min(ts).alias("_first")).select(*keys, b, following.alias("_carry"))
+    local = F.lead(ts).over(Window.partitionBy(*keys, b).orderBy(ts))
+    return (x.withColumn("_local", local).join(summary, [*keys, b])
+            .withColumn(out, F.coalesce("_local", "_carry")).drop(b, "_local", "_carry"))
+
+
 def trailing_sum(df: DataFrame, keys: Sequence[str], ts: str, value: str, out: str,
                  lookback_seconds: int, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Add ``out``: sum of ``value`` over the series' rows with ts in [ts - lookback, ts].

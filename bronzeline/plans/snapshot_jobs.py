@@ -66,7 +66,7 @@ REPORT_SCHEMA = T.StructType([
 def snapshot_table(source, spec: TableSpec, lake: str, load_time: str = LOAD_TIME,
                    split_column: str | None = None, partitions: int = DEFAULT_PARTITIONS) -> int:
     """Replace the bronze table of ``spec`` with the source rows in one step; return rows written."""
-    rows = range_scan(source, spec.table_name.lower(), split_column, partitions)
+    rows = range_scan(source, spec.source, split_column, partitions)
     bronze = cdc.bronze_rows(rows, spec.keys, load_time_col(load_time))
     obs = Observation(f"snapshot_{spec.target}")
     bronze = bronze.observe(obs, F.count(F.lit(1)).alias("rows"))
@@ -89,6 +89,29 @@ def snapshot_many(source, specs, lake: str, load_time: str = LOAD_TIME,
     return run_concurrently([lambda spec=spec: load(spec) for spec in specs])
 
 
+#: Tables of a database that are loaded side by side; their plan is read by the Spark driver.
+MAX_TABLES = 100_000
+
+
+def snapshot_database(source, plan: DataFrame, lake: str, load_time: str = LOAD_TIME) -> DataFrame:
+    """Load every table of ``plan`` (see ``operators.catalog.database_plan``) into its bronze table.
+
+    Returns the stored report: one row per source table with its keys, split
+    column, source columns, rows written, status and error.  Tables that share
+    a bronze table would overwrite each other and aren't loaded.
+    """
+    rows = plan.limit(MAX_TABLES + 1).collect()
+    if len(rows) > MAX_TABLES:
+        raise ValueError(f"more than {MAX_TABLES} tables")
+    specs = [TableSpec(r.source_name, tuple(r.key_columns), bronze=r.target_name) for r in rows if not r.clashes]
+    results = snapshot_many(source, specs, lake, load_time, {r.source_name: r.split_column for r in rows if r.split_column})
+    clashing = [SnapshotResult(r.source_name, r.target_name, "failed", None, f"{r.clashes} other tables have this target") for r in rows if r.clashes]
+    loaded = source.spark.createDataFrame([r.__dict__ for r in results + clashing], REPORT_SCHEMA)
+    report = LakeTable(source.spark, lake, "_reports.database_snapshot")
+    report.replace(plan.select(F.col("source_name").alias("source_table"), "key_columns", "split_column", "column_count").join(loaded, "source_table"))
+    return report.read()
+
+
 def bronze_snapshot_load(spark: SparkSession, tables_dir: str, load_time: str = LOAD_TIME,
                          raise_on_failure: bool = True) -> DataFrame:
     """Load store.tb_lower, store.TB_COMPOSITE_KEY and store.tb_nokey into bronze tables.

@@ -5,41 +5,63 @@ drivers must be on the class path); its range reads run one query per range
 predicate from ``range_predicates``, which together cover every row exactly
 once, nulls and out-of-bound values included.  ``FolderSource`` serves the
 same calls from a folder holding one Parquet copy per table, which is how the
-jobs run offline, with the same range planning.
+jobs run offline; its ranges are cut at quantiles, so they hold about as many
+rows each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bronzeline.operators.ranges import range_bounds, range_number
 from bronzeline.sources.tables import read_table
 
 DEFAULT_PARTITIONS = 20
 
 
+def even_cuts(lower, upper, partitions: int) -> list:
+    """Rising values that split the span from ``lower`` to ``upper`` into up to ``partitions`` even ranges.
+
+    The bounds are integers, decimals, dates or timestamps; other types give no cut.
+    """
+    if isinstance(lower, int):
+        found = [lower + (upper - lower) * i // partitions for i in range(1, partitions)]
+    elif isinstance(lower, (Decimal, dt.date)):
+        found = [lower + (upper - lower) * i / partitions for i in range(1, partitions)]
+    else:
+        return []
+    if isinstance(lower, dt.datetime):  # whole seconds suit every timestamp type
+        found = [cut.replace(microsecond=0) for cut in found]
+    return sorted({cut for cut in found if cut > lower})
+
+
+def cut_predicates(column: str, cuts: Sequence) -> list[str]:
+    """SQL predicates of the ranges between ``cuts``; each row, nulls included, meets exactly one.
+
+    ``column`` is written as the database quotes it.  Dates and timestamps are
+    compared as ISO text, which MySQL, SQL Server and Spark all read.
+    """
+    if not cuts:
+        return ["1 = 1"]
+    edges = [f"'{cut.isoformat()}'" if isinstance(cut, dt.date) else str(cut) for cut in cuts]
+    return [f"{column} < {edges[0]} OR {column} IS NULL",
+            *[f"{column} >= {a} AND {column} < {b}" for a, b in zip(edges, edges[1:])],
+            f"{column} >= {edges[-1]}"]
+
+
 def range_predicates(column: str, lower, upper, partitions: int) -> list[str]:
-    """SQL predicates splitting ``column`` into ``partitions`` ranges between the bounds.
+    """SQL predicates splitting ``column`` into up to ``partitions`` even ranges between the bounds.
 
     The first range also takes values below ``lower`` and nulls, the last
     values above ``upper``, so together they cover every row exactly once.
     """
-    col = f'"{column}"' if not column.isidentifier() else column
-    lower, upper = int(lower), int(upper)
-    n = max(1, min(int(partitions), upper - lower + 1 if upper >= lower else 1))
-    if n == 1:
-        return ["1 = 1"]
-    stride = (upper - lower) / n
-    cuts = [lower + round(stride * i) for i in range(1, n)]
-    preds = [f"{col} < {cuts[0]} OR {col} IS NULL"]
-    for a, b in zip(cuts, cuts[1:]):
-        preds.append(f"{col} >= {a} AND {col} < {b}")
-    preds.append(f"{col} >= {cuts[-1]}")
-    return preds
+    return cut_predicates(column, even_cuts(lower, upper, partitions))
 
 
 @dataclass
@@ -62,26 +84,42 @@ class JdbcSource:
     def query(self, sql: str) -> DataFrame:
         return self._reader().option("query", sql).load()
 
+    def quoted(self, column: str) -> str:
+        """``column`` as the database quotes names."""
+        if self.url.startswith("jdbc:sqlserver:"):
+            return "[" + column.replace("]", "]]") + "]"
+        mark = "`" if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
+        return mark + column.replace(mark, mark * 2) + mark
+
     def bounds(self, name: str, column: str) -> DataFrame:
-        return self.query(f"SELECT MIN({column}) AS lower_bound, MAX({column}) AS upper_bound "
-                          f"FROM {name}")
+        col = self.quoted(column)
+        return self.query(f"SELECT MIN({col}) AS lower_bound, MAX({col}) AS upper_bound FROM {name}")
+
+    def cuts(self, name: str, column: str, partitions: int) -> list:
+        """Even cuts between the bounds, which an index answers; quantiles would read the whole table."""
+        lower, upper = self.bounds(name, column).first()
+        return even_cuts(lower, upper, partitions)
 
-    def ranges(self, name: str, column: str, lower, upper, partitions: int) -> DataFrame:
-        """One JDBC query per range predicate, run in parallel by Spark's tasks."""
-        preds = range_predicates(column, lower, upper, partitions)
-        return self.spark.read.jdbc(self.url, name, predicates=preds,
+    def ranges(self, name: str, column: str, cuts: Sequence) -> DataFrame:
+        """One JDBC query per range, run in parallel by Spark's tasks."""
+        return self.spark.read.jdbc(self.url, name, predicates=cut_predicates(self.quoted(column), cuts),
                                     properties={k: str(v) for k, v in self.properties.items()})
 
 
 @dataclass
 class FolderSource:
-    """Source tables served from ``<folder>/<table>.parquet`` copies."""
+    """Source tables served from ``<folder>/<table>.parquet`` copies.
+
+    A copy is named by its table in lower case, without database and schema,
+    or as ``files`` says for the table's full name.
+    """
 
     spark: SparkSession
     folder: str
+    files: Mapping[str, str] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        return read_table(self.spark, self.folder, self.files.get(name) or name.split(".")[-1].lower())
 
     def query(self, sql: str, tables: Sequence[str] = ()) -> DataFrame:
         for t in tables:
@@ -92,30 +130,25 @@ class FolderSource:
         return self.table(name).agg(F.min(column).alias("lower_bound"),
                                     F.max(column).alias("upper_bound"))
 
-    def ranges(self, name: str, column: str, lower, upper, partitions: int) -> DataFrame:
-        """One filtered scan per range predicate, as a database would serve each range.
+    def cuts(self, name: str, column: str, partitions: int) -> list:
+        return range_bounds(self.table(name), column, partitions)
+
+    def ranges(self, name: str, column: str, cuts: Sequence) -> DataFrame:
+        """The copy's rows, read in one scan, with one task for each range from then on.
 
-        Parquet row-group statistics let each scan skip row groups outside its
-        range when the copy is clustered on the split column.
+        A filtered scan per range would read a copy that isn't sorted by the
+        split column once for each.
         """
         table = self.table(name)
-        parts = [table.filter(p) for p in range_predicates(column, lower, upper, partitions)]
-        return reduce(DataFrame.unionByName, parts)
+        return table.repartitionById(len(cuts) + 1, range_number(table, column, list(cuts)) - 1)
 
 
 def range_scan(source, name: str, column: str | None, partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
     """Read ``name`` in up to ``partitions`` ranges of ``column``.
 
-    Without a split column, or when the column's minimum is null (an empty
-    table), the table is read whole as one range.  Only the two bounds reach
-    the Spark driver.
+    Without a split column, or when no value splits the table (an empty table,
+    one value), it is read whole as one range.  Only the cuts reach the Spark
+    driver.
     """
-    if column is None:
-        return source.table(name)
-    b = source.bounds(name, column).first()
-    if b is None or b["lower_bound"] is None:
-        return source.table(name)
-    lower, upper = b["lower_bound"], b["upper_bound"]
-    if not isinstance(lower, int):
-        return source.table(name)
-    return source.ranges(name, column, lower, upper, partitions)
+    cuts = source.cuts(name, column, partitions) if column else []
+    return source.ranges(name, column, cuts) if cuts else source.table(name)

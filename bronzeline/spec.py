@@ -30,7 +30,8 @@ class TableSpec:
 
     ``keys`` is the ordered primary key (constraint order, case kept); empty
     for tables without a key.  ``topic`` is the change topic carrying its
-    changes; ``zone`` the wall-clock zone of the source database.
+    changes; ``zone`` the wall-clock zone of the source database.  ``bronze``
+    names the bronze table where the source name doesn't.
     """
 
     source: str
@@ -38,10 +39,11 @@ class TableSpec:
     topic: str | None = None
     zone: str = DEFAULT_SOURCE_ZONE
     properties: dict = field(default_factory=dict, hash=False, compare=False)
+    bronze: str | None = None
 
     @property
     def target(self) -> str:
-        return bronze_name(self.source)
+        return self.bronze or bronze_name(self.source)
 
     @property
     def table_name(self) -> str:
