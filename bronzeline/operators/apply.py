@@ -131,6 +131,14 @@ def current_state(spark: SparkSession, lake: str, spec: TableSpec) -> DataFrame:
     return cdc.merge_latest(table.read(base), latest, spec.keys)
 
 
+def changes_until_fold(spark: SparkSession, lake: str, spec: TableSpec, least_share: float) -> float:
+    """How many more changes the table takes until ``fold_changes`` has something to do."""
+    table, log = LakeTable(spark, lake, spec.target), change_log(spark, lake, spec.target)
+    base = table.latest_version()
+    later = [v for v in log.versions() if v > base]
+    return least_share * table.read(base).count() - (log.read_all(later).count() if later else 0)
+
+
 def fold_changes(spark: SparkSession, lake: str, spec: TableSpec, least_share: float = 0.0) -> int | None:
     """Write the current state as the next full version, if changes make up ``least_share`` of the last one's rows.
 
@@ -139,7 +147,7 @@ def fold_changes(spark: SparkSession, lake: str, spec: TableSpec, least_share: f
     table, log = LakeTable(spark, lake, spec.target), change_log(spark, lake, spec.target)
     base = table.latest_version()
     later = [v for v in log.versions() if v > base]
-    if not later or least_share > 0 and log.read_all(later).count() < least_share * table.read(base).count():
+    if not later or least_share > 0 and changes_until_fold(spark, lake, spec, least_share) > 0:
         return None
     return table.write_version(current_state(spark, lake, spec), later[-1])
 
@@ -198,7 +206,7 @@ def apply_inserts(spark: SparkSession, lake: str, records: DataFrame, batch_id:
     n, log = records.count(), change_log(spark, lake, spec.target)
     if n == 0:
         return TableResult(spec.topic, spec.target, "skipped", 0)
-    if batch_id + 1 in log.versions():
+    if log.has_version(batch_id + 1):
         return TableResult(spec.topic, spec.target, "already_applied", n, batch_id + 1)
     target = source_schema(LakeTable(spark, lake, spec.target).schema())
     decoded = decode_json_topic(distinct_records(records.where("value is not null")), target, spec.zone)
@@ -248,16 +256,18 @@ def _apply_table(spark: SparkSession, lake: str, records: DataFrame, batch_id: i
             spec.topic, spec.target, "refused", n,
             error=f"topic {spec.topic}: table {spec.source} has no primary key, "
                   "so its changes cannot be applied by key")
-    if batch_id + 1 in log.versions():
+    if log.has_version(batch_id + 1):
         return TableResult(spec.topic, spec.target, "already_applied", n, batch_id + 1)
     target = source_schema(LakeTable(spark, lake, spec.target).schema())
     decoded = decode_topic(records, registry, layouts[spec.topic])
     decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
+    rejected = quarantine_rows(decoded).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    quarantine = LakeTable(spark, lake, side_table(QUARANTINE_NAMESPACE, spec.target))
     try:
-        LakeTable(spark, lake, side_table(QUARANTINE_NAMESPACE, spec.target)).write_version(
-            quarantine_rows(decoded).withColumn("batch_id", F.lit(batch_id).cast("long")),
-            batch_id + 1)
-        _write_offsets(spark, lake, decoded, batch_id, spec.target)
+        # Offsets need no decoding: they are written meanwhile.
+        run_concurrently([
+            lambda: quarantine.write_version(rejected, batch_id + 1),
+            lambda: _write_offsets(spark, lake, records.where(F.col("topic") == spec.topic), batch_id, spec.target)])
         # The changes are written last: they mark the batch as applied.
         version = log.write_version(winning_changes(decoded, layouts[spec.topic], target, spec, sequence_kind), batch_id + 1)
     finally:

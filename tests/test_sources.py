@@ -106,3 +106,14 @@ def test_half_written_versions_are_ignored_and_kept(spark, tmp_path):
     # Writing a version that is complete changes nothing.
     assert table.write_version(spark.createDataFrame([(3, "c")], df.schema), 1) == 1
     assert [r.id for r in table.read(1).collect()] == [2]
+
+
+def test_a_version_is_found_without_looking_at_the_others(spark, tmp_path):
+    from bronzeline.sinks.lake import LakeTable
+    table = LakeTable(spark, f"{tmp_path}/lake [1] {{a}}", "db.t")
+    for name in ("v=0000000001.a/_SUCCESS", "v=0000000002.b/_SUCCESS", "v=0000000003.c/part", "v=0000000002.a/part"):
+        path = tmp_path / "lake [1] {a}" / "db" / "t" / name
+        path.parent.mkdir(parents=True)
+        path.touch()
+    assert table.versions() == [1, 2] and [table.has_version(v) for v in (1, 2, 3, 4)] == [True, True, False, False]
+    assert list(table._complete(2)) == [2] and table._complete(2)[2].endswith("/v=0000000002.b")
