@@ -128,3 +128,19 @@ def test_inserts_without_a_key_are_added_once(spark, mid_dir, tmp_path):
     assert counts == [("applied", n), ("skipped", n), ("applied", n + 1)]
     rejected = side_rows(spark, lake, QUARANTINE_NAMESPACE, TB_NOKEY.target).where(F.col("offset") > last.offset)
     assert {r.offset - last.offset: r.reason for r in rejected.collect()} == {1: "not_an_insert", 2: "not_an_envelope", 3: "no_after_image"}
+
+
+def test_changes_are_counted_only_when_folding_may_be_due(spark, mid_dir, tmp_path, monkeypatch):
+    lake = str(tmp_path / "lake")
+    applier = stream_jobs._applier(spark, mid_dir, lake, [TB_LOWER])
+    log = read_table(spark, mid_dir, "change_records").where(F.col("topic") == TB_LOWER.topic).limit(24).collect()
+    read, read_all = [], LakeTable.read_all
+    monkeypatch.setattr(LakeTable, "read_all", lambda table, versions: read.append(versions) or read_all(table, versions))
+    for number in range(6):
+        applier(spark.createDataFrame(log[4 * number : 4 * number + 4], ch.CHANGE_RECORD_SCHEMA), number)
+    assert LakeTable(spark, lake, TB_LOWER.target).versions() == [0] and len(read) <= 2
+    # A batch that could make them due has them counted and folded in.
+    applier.room[TB_LOWER.target] = 1
+    monkeypatch.setattr("bronzeline.streaming.changes.FOLD_SHARE", 0.001)
+    applier(spark.createDataFrame(log[:4], ch.CHANGE_RECORD_SCHEMA), 6)
+    assert LakeTable(spark, lake, TB_LOWER.target).versions() == [0, 7]
