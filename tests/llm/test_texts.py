@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from bronzeline.llm import chat, html_text, language, mixture, toxicity, warc
+from bronzeline.llm.tables import setting
 
 
 def test_toxicity_finds_taught_terms(spark):
@@ -112,6 +113,28 @@ def test_menus_of_few_pages_are_found_on_a_large_host(spark):
     assert got == {i: f"Story {i} stands alone\n{i}{'x' * 30}"[:30] for i in range(30)}
 
 
+@pytest.mark.parametrize("depth", [1, 3, 5, 8])
+def test_suffix_array_sorts_positions_by_what_follows(depth):
+    rng = np.random.default_rng(depth)
+    pages = [rng.integers(0, 3, n).tolist() for n in (0, 2, 60, 7, 40)]
+    tokens, left = [t for p in pages for t in p], [len(p) - i for p in pages for i in range(len(p))]
+    order, first = html_text.suffix_array(np.array(tokens), np.array(left), depth)
+    want = sorted((tokens[i : i + depth], i) for i in range(len(tokens)) if left[i] >= depth)
+    assert order.tolist() == [i for _, i in want]
+    assert first.tolist() == [i for i, (run, _) in enumerate(want) if not i or run != want[i - 1][0]]
+
+
+def test_repeats_between_suffix_arrays_are_found(spark):
+    """Made-up pages in several batches, each of which is sorted by itself."""
+    menu = "<div>Home News Sport Weather Shop Travel Arts Food</div>"
+    rows = [(i, f"http://{'ef'[i % 2]}.example/{i}", f"{menu if i < 12 else ''}<div>{' '.join(f'{i}word{j}' for j in range(20))}</div>") for i in range(14)]
+    rows.append((14, "http://g.example/14", menu))  # the only page of its host
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "2"):
+        got = {r.page_id: r.text for r in html_text.main_text(pages).collect()}
+    assert got == {i: " ".join(f"{i}word{j}" for j in range(20)) for i in range(14)} | {14: menu[5:-6]}
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(1, "http://a/1", "same"), (2, "http://a/2", "same"), (3, None, "WARC/1.1\r\nContent-Length: 5\r\n\r\nx\n\n"), (4, "http://a/4", None),
             (5, "http://a/\n5", ""), (6, "http://a/6", "é" * 1000 + "\r\n")]
