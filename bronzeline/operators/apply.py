@@ -11,8 +11,8 @@ next full version once the changes make up a fair share of the table.
 The change log is written after the batch's quarantine and consumed-offsets
 tables, so its version means a complete batch.  A complete version is never
 rewritten, so replaying a batch after a failure has no further effect.  Invalid
-frames go to a quarantine table with their bytes; ``quarantined`` reads those of
-all batches.
+frames go to a quarantine table with their bytes, exact copies included;
+``quarantined`` reads those of all batches, once each.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,11 +97,6 @@ def rejects(decoded: DataFrame) -> DataFrame:
                     *[c for c in ("key", "value") if c in decoded.columns]))
 
 
-def quarantine_rows(decoded: DataFrame) -> DataFrame:
-    """Rejected frames, once each, with their reason and original key and value bytes."""
-    return rejects(decoded).dropDuplicates(["topic", "partition", "offset"])
-
-
 def winning_changes(decoded: DataFrame, layout: TopicLayout, target: T.StructType,
                     spec: TableSpec, sequence_kind: str = "offset") -> DataFrame:
     seq, _ = sequence_for(sequence_kind)
@@ -187,11 +184,16 @@ def unread_records(spark: SparkSession, lake: str, records: DataFrame, specs: Se
             .where(F.col("_seen").isNull() | (F.col("offset") > F.col("_seen"))).select(*records.columns))
 
 
-def _write_offsets(spark: SparkSession, lake: str, records: DataFrame, batch_id: int, target: str) -> None:
+def consumed_offsets(records: DataFrame) -> pa.Table:
+    """How far ``records`` reach in each partition of a topic, and how many there are: one row per partition."""
+    return (records.groupBy("topic", "partition").agg(F.max("offset").alias("max_offset"), F.count("*").alias("records"))
+            .toArrow())
+
+
+def _write_offsets(spark: SparkSession, lake: str, consumed: pa.Table, batch_id: int, target: str) -> None:
     """Store how far each partition is consumed, so that a later run starts there."""
-    consumed = (records.groupBy("topic", "partition").agg(F.max("offset").alias("max_offset"), F.count("*").alias("records"))
-                .withColumn("batch_id", F.lit(batch_id).cast("long")))
-    LakeTable(spark, lake, side_table(OFFSETS_NAMESPACE, target)).write_version(consumed, batch_id + 1)
+    rows = spark.createDataFrame(consumed).coalesce(1).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    LakeTable(spark, lake, side_table(OFFSETS_NAMESPACE, target)).write_version(rows, batch_id + 1)
 
 
 def apply_inserts(spark: SparkSession, lake: str, records: DataFrame, batch_id: int, spec: TableSpec) -> TableResult:
@@ -216,7 +218,7 @@ def apply_inserts(spark: SparkSession, lake: str, records: DataFrame, batch_id:
         rejected = decoded.where("reason is not null").select(F.lit(spec.topic).alias("topic"), "partition", "offset", "reason",
                                                               F.lit(batch_id).cast("long").alias("batch_id"))
         LakeTable(spark, lake, side_table(QUARANTINE_NAMESPACE, spec.target)).write_version(rejected, batch_id + 1)
-        _write_offsets(spark, lake, records, batch_id, spec.target)
+        _write_offsets(spark, lake, consumed_offsets(records), batch_id, spec.target)
         added = decoded.where("reason is null").select(*[cdc.q(c) for c in target.fieldNames()], event_time(F.col("ts_ms")).alias(cdc.AUDIT))
         version = log.write_version(added, batch_id + 1)
     finally:
@@ -227,18 +229,22 @@ def apply_inserts(spark: SparkSession, lake: str, records: DataFrame, batch_id:
 def apply_change_batch(spark: SparkSession, lake: str, records: DataFrame, batch_id: int,
                        specs: Sequence[TableSpec], registry: dict[int, str],
                        layouts: dict[str, TopicLayout], sequence_kind: str = "offset",
-                       topic_counts: dict[str, int] | None = None) -> list[TableResult]:
+                       consumed: pa.Table | None = None,
+                       targets: dict[str, T.StructType] | None = None) -> list[TableResult]:
     """Apply ``records`` as batch ``batch_id`` to every table in ``specs``.
 
     Tables without records in the batch are skipped; keyless tables are
     refused with an error naming their topic, without stopping the others.
+    A caller that has them passes the batch's ``consumed_offsets``, and the
+    ``source_schema`` of the tables by name, which are looked up otherwise.
     """
-    if topic_counts is None:
-        topic_counts = {r.topic: r["count"] for r in records.groupBy("topic").count().collect()}
+    if consumed is None:
+        consumed = consumed_offsets(records)
 
     def apply_one(spec: TableSpec) -> TableResult:
+        own = consumed.filter(pc.equal(consumed["topic"], spec.topic))
         return _apply_table(spark, lake, records, batch_id, spec, registry, layouts,
-                            sequence_kind, int(topic_counts.get(spec.topic, 0)))
+                            sequence_kind, own, (targets or {}).get(spec.target))
 
     # Tables are independent: their jobs run side by side from separate threads.
     return run_concurrently([lambda spec=spec: apply_one(spec) for spec in specs])
@@ -246,8 +252,9 @@ def apply_change_batch(spark: SparkSession, lake: str, records: DataFrame, batch
 
 def _apply_table(spark: SparkSession, lake: str, records: DataFrame, batch_id: int, spec: TableSpec,
                  registry: dict[int, str], layouts: dict[str, TopicLayout], sequence_kind: str,
-                 n: int) -> TableResult:
+                 consumed: pa.Table, target: T.StructType | None) -> TableResult:
     """Apply one table's share of a batch; see ``apply_change_batch``."""
+    n = pc.sum(consumed["records"]).as_py() or 0
     log = change_log(spark, lake, spec.target)
     if n == 0:
         return TableResult(spec.topic, spec.target, "skipped", 0)
@@ -258,16 +265,16 @@ def _apply_table(spark: SparkSession, lake: str, records: DataFrame, batch_id: i
                   "so its changes cannot be applied by key")
     if log.has_version(batch_id + 1):
         return TableResult(spec.topic, spec.target, "already_applied", n, batch_id + 1)
-    target = source_schema(LakeTable(spark, lake, spec.target).schema())
+    target = target or source_schema(LakeTable(spark, lake, spec.target).schema())
     decoded = decode_topic(records, registry, layouts[spec.topic])
     decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
-    rejected = quarantine_rows(decoded).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    rejected = rejects(decoded).withColumn("batch_id", F.lit(batch_id).cast("long"))
     quarantine = LakeTable(spark, lake, side_table(QUARANTINE_NAMESPACE, spec.target))
     try:
         # Offsets need no decoding: they are written meanwhile.
         run_concurrently([
             lambda: quarantine.write_version(rejected, batch_id + 1),
-            lambda: _write_offsets(spark, lake, records.where(F.col("topic") == spec.topic), batch_id, spec.target)])
+            lambda: _write_offsets(spark, lake, consumed, batch_id, spec.target)])
         # The changes are written last: they mark the batch as applied.
         version = log.write_version(winning_changes(decoded, layouts[spec.topic], target, spec, sequence_kind), batch_id + 1)
     finally:
